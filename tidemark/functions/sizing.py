@@ -1,0 +1,18 @@
+"""Size-checked broadcast.
+
+A broadcast join avoids shuffling the large side, but only a side whose size is known
+to be bounded may be shipped to every executor. ``broadcast_if_small`` counts the
+candidate side (an aggregated or dimension table, never a fact table) and adds the
+hint only under the bound; above it the join falls back to a shuffle join, which AQE
+may still convert at run time from the measured shuffle size.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Return ``df`` with a broadcast hint if it holds at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.count() <= max_rows else df
