@@ -169,3 +169,40 @@ def test_overlay_matches_pandas_merge_asof(spark):
     got = out.assign(date=lambda d: pd.to_datetime(d["date"])).sort_values("date")
     for g, e in zip(got["cpi"], expected["v"]):
         assert (g is None and math.isnan(e)) or float(g) == e
+
+
+def test_running_sums_agree_with_sliding_frames(spark):
+    import random
+
+    from tidemark.operators.rolling import _running_sum_pair_stats, _sliding_pair_stats
+
+    rnd = random.Random(17)
+    rows = []
+    for pair in ["p", "q"]:
+        for i in range(120):
+            x = rnd.choice([None, Decimal(rnd.randint(-3000, 3000)) / Decimal(10**5)])
+            y = rnd.choice([None, Decimal(rnd.randint(-900, 900)) / Decimal(10**6)])
+            if 40 <= i < 75:
+                y = Decimal("0.00100000")  # a flat stretch of one leg
+            rows.append((pair, D(2024, 1, 1) + dt.timedelta(days=i), x, y))
+    df = spark.createDataFrame(rows, "k string, date date, x decimal(28,8), y decimal(28,8)")
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    legs = df.select("k", "date", F.when(both, F.col("x")).alias("x"), F.when(both, F.col("y")).alias("y"))
+    fast = {(r["k"], r["date"]): r["correlation_30d"] for r in _running_sum_pair_stats(legs, ["k"], 30).collect()}
+    slow = {(r["k"], r["date"]): r["correlation_30d"] for r in _sliding_pair_stats(legs, ["k"], 30).collect()}
+    assert fast.keys() == slow.keys() and len(fast) == 2 * 91
+    assert any(v is None for v in fast.values())
+    for key, v in slow.items():
+        assert (v is None) == (fast[key] is None)
+        if v is not None:
+            assert abs(v - fast[key]) <= 1e-4
+
+
+def test_extreme_returns_take_the_sliding_path(spark):
+    days = trading_days(D(2024, 1, 1), 40)
+    a = [(d, "A", 100.0 + (i % 5)) for i, d in enumerate(days)]
+    b = [(d, "B", (1e-6 if i == 3 else 50.0 + (i % 7))) for i, d in enumerate(days)]
+    b[4] = (days[4], "B", 1e9)
+    rets = daily_returns(stage_prices(raw_rows(spark, a + b)))
+    out = rolling_correlation(rets).collect()
+    assert len(out) == 40 - 1 - 29

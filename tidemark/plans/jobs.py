@@ -20,7 +20,10 @@ from tidemark.operators.collisions import ticker_key_collisions as _collisions
 from tidemark.operators.completeness import load_completeness as _completeness
 from tidemark.operators.gate import ohlcv_gate as _gate
 from tidemark.operators.merge import RAW_MACRO_COLUMNS, RAW_PRICE_COLUMNS
+from tidemark.operators.asof import macro_overlay as macro_overlay_of
 from tidemark.operators.rolling import correlation_vs_benchmark as _vs_benchmark
+from tidemark.operators.rolling import rolling_correlation as rolling_correlation_of
+from tidemark.operators.rolling import rolling_volatility as rolling_volatility_of
 from tidemark.plans import marts as _marts
 from tidemark.plans import models as m
 from tidemark.plans import refresh as _refresh
@@ -222,7 +225,7 @@ def _suite_reports(t: MarketTables) -> DataFrame:
     return (
         suites.validate_raw_prices(m.raw_prices(t), tickers, t.latest_run_date())
         .unionByName(suites.validate_returns(returns, tickers))
-        .unionByName(suites.validate_volatility(m.fct_volatility(t)))
+        .unionByName(suites.validate_volatility(rolling_volatility_of(returns)))
     )
 
 
@@ -232,14 +235,18 @@ def validation_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_model_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """The 43 declared model tests. Returns are checkpointed once (to the session's
+    checkpoint folder) and the three marts built on them read the checkpoint."""
     t = _tables(spark, root)
+    stg_macro = m.stg_macro(t)
+    returns = m.fct_daily_returns(t).checkpoint()
     models = {
         "stg_prices": m.stg_prices(t),
-        "stg_macro": m.stg_macro(t),
-        "fct_daily_returns": m.fct_daily_returns(t),
-        "fct_volatility": m.fct_volatility(t),
-        "fct_correlations": m.fct_correlations(t),
-        "fct_macro_overlay": m.fct_macro_overlay(t),
+        "stg_macro": stg_macro,
+        "fct_daily_returns": returns,
+        "fct_volatility": rolling_volatility_of(returns),
+        "fct_correlations": rolling_correlation_of(returns),
+        "fct_macro_overlay": macro_overlay_of(returns, stg_macro, t.macro_catalog),
     }
     contracts = suites.model_contracts(t.watchlist.select("ticker"), t.macro_catalog.select("series_id"))
     return suites.validate_model_contracts(models, contracts)
