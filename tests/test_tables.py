@@ -24,7 +24,7 @@ JOBS = [
     "correlation_vs_benchmark", "macro_overlay", "asof_join", "build_marts", "validate_raw_prices",
     "validate_returns", "validate_volatility", "validation_summary", "validate_model_contracts",
     "check_not_null", "check_in_set", "check_between", "check_unexpected_rows", "check_unique",
-    "check_row_count",
+    "check_row_count", "price_history_bulk_rejects", "macro_fetch_verdicts",
 ]
 
 

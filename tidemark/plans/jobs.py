@@ -113,6 +113,19 @@ def price_history_bulk(spark: SparkSession, root: str) -> DataFrame:
     return _prices.price_history_bulk(m.raw_prices(t), t.watchlist, as_of=t.latest_run_date())
 
 
+def price_history_bulk_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The watch-list tickers the bulk history drops, with the reason."""
+    t = _tables(spark, root)
+    return _prices.price_history_bulk_rejects(m.raw_prices(t), t.watchlist, as_of=t.latest_run_date())
+
+
+def macro_fetch_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct macro fetch with its verdict: accepted, or the reason it was rejected."""
+    return m.macro_fetches(_tables(spark, root)).select(
+        "fetch_id", "series_id", "run_date", "accepted", "reason"
+    )
+
+
 def dividend_history(spark: SparkSession, root: str) -> DataFrame:
     """Every dividend event of the raw price table."""
     return _prices.dividend_history(m.raw_prices(_tables(spark, root)))
