@@ -94,9 +94,8 @@ STAGE_PRICES = "WITH " + STAGED_PRICES_CTE + "\nSELECT * FROM stg_prices"
 
 DAILY_RETURNS = "WITH " + RETURNS_CTE + "\nSELECT * FROM fct_daily_returns"
 
-ROLLING_VOLATILITY = (
-    "WITH "
-    + RETURNS_CTE
+VOLATILITY_CTE = (
+    RETURNS_CTE
     + """,
 rolled AS (
     SELECT date, ticker,
@@ -105,14 +104,18 @@ rolled AS (
     FROM fct_daily_returns
     WINDOW w AS (PARTITION BY ticker ORDER BY date, close, extracted_at
                  ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
-)
-SELECT date, ticker,
-       round(s * sqrt(252) * 100, 4) AS volatility_30d_annualized_pct,
-       round(s * 100, 6) AS volatility_30d_daily_pct,
-       CAST(obs_count AS BIGINT) AS obs_count
-FROM rolled WHERE obs_count = 30"""
+),
+fct_volatility AS (
+    SELECT date, ticker,
+           round(s * sqrt(252) * 100, 4) AS volatility_30d_annualized_pct,
+           round(s * 100, 6) AS volatility_30d_daily_pct,
+           CAST(obs_count AS BIGINT) AS obs_count
+    FROM rolled WHERE obs_count = 30
+)"""
 )
 
+ROLLING_VOLATILITY = "WITH " + VOLATILITY_CTE + "\nSELECT * FROM fct_volatility"
+
 _PAIR_STATS = """
     SELECT {keys}, date,
            covar_samp(x, y) OVER w AS cxy, stddev_samp(x) OVER w AS sx, stddev_samp(y) OVER w AS sy,
@@ -120,29 +123,31 @@ _PAIR_STATS = """
     FROM nulled
     WINDOW w AS (PARTITION BY {keys} ORDER BY date, x, y ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""
 
-ROLLING_CORRELATION = (
-    "WITH "
-    + RETURNS_CTE
-    + """,
-legs AS (SELECT date, ticker, CAST(daily_return AS DOUBLE) AS r FROM fct_daily_returns),
+CORRELATION_CTE = (
+    """
+pair_legs AS (SELECT date, ticker, CAST(daily_return AS DOUBLE) AS r FROM fct_daily_returns),
 pairs AS (
     SELECT a.date, a.ticker AS ticker_a, b.ticker AS ticker_b, a.r AS x, b.r AS y
-    FROM legs a JOIN legs b ON a.date = b.date AND a.ticker < b.ticker
+    FROM pair_legs a JOIN pair_legs b ON a.date = b.date AND a.ticker < b.ticker
 ),
-nulled AS (
+pair_nulled AS (
     SELECT date, ticker_a, ticker_b,
            CASE WHEN y IS NULL THEN NULL ELSE x END AS x, CASE WHEN x IS NULL THEN NULL ELSE y END AS y
     FROM pairs
 ),
-stats AS ("""
-    + _PAIR_STATS.format(keys="ticker_a, ticker_b")
-    + """)
-SELECT date, ticker_a, ticker_b,
-       round(CASE WHEN sx * sy = 0 THEN NULL ELSE cxy / (sx * sy) END, 4) AS correlation_30d,
-       CAST(obs_count AS BIGINT) AS obs_count
-FROM stats WHERE obs_count = 30"""
+pair_stats AS ("""
+    + _PAIR_STATS.format(keys="ticker_a, ticker_b").replace("FROM nulled", "FROM pair_nulled")
+    + """),
+fct_correlations AS (
+    SELECT date, ticker_a, ticker_b,
+           round(CASE WHEN sx * sy = 0 THEN NULL ELSE cxy / (sx * sy) END, 4) AS correlation_30d,
+           CAST(obs_count AS BIGINT) AS obs_count
+    FROM pair_stats WHERE obs_count = 30
+)"""
 )
 
+ROLLING_CORRELATION = "WITH " + RETURNS_CTE + "," + CORRELATION_CTE + "\nSELECT * FROM fct_correlations"
+
 CORRELATION_VS_BENCHMARK = (
     "WITH "
     + RETURNS_CTE
@@ -296,28 +301,333 @@ FROM raw_macro WHERE date IS NOT NULL AND series_id IS NOT NULL AND value IS NOT
 
 _OVERLAY_COLUMNS = ["fed_funds_rate", "cpi", "yield_curve_spread", "unemployment_rate", "gdp", "treasury_10y_yield"]
 
-MACRO_OVERLAY = (
-    "WITH "
-    + RETURNS_CTE
-    + ",\n"
-    + MACRO_OBSERVATIONS_CTE
-    + """,
+OVERLAY_CTE = (
+    """
 stg_macro AS (
-    SELECT date, series_id, CAST(value AS DECIMAL(18,6)) AS value FROM raw_macro
-    WHERE date IS NOT NULL AND value IS NOT NULL
+    SELECT date, series_id, metric_name, CAST(value AS DECIMAL(18,6)) AS value, extracted_at FROM raw_macro
+    WHERE date IS NOT NULL AND series_id IS NOT NULL AND value IS NOT NULL
 ),
 overlay_obs AS (
     SELECT c.overlay_column, m.date, m.value
     FROM stg_macro m JOIN macro_catalog c ON c.series_id = m.series_id
     WHERE c.overlay_column IS NOT NULL
-)
-SELECT r.date, r.ticker, r.close, r.daily_return, r.daily_return_pct, r.volume, """
+),
+fct_macro_overlay AS (
+    SELECT r.date, r.ticker, r.close, r.daily_return, r.daily_return_pct, r.volume, """
     + ", ".join(
         f"(SELECT o.value FROM overlay_obs o WHERE o.overlay_column = '{c}' AND o.date <= r.date "
         f"ORDER BY o.date DESC LIMIT 1) AS {c}"
         for c in _OVERLAY_COLUMNS
     )
-    + "\nFROM fct_daily_returns r"
+    + """
+    FROM fct_daily_returns r
+)"""
+)
+
+MACRO_OVERLAY = (
+    "WITH " + RETURNS_CTE + ",\n" + MACRO_OBSERVATIONS_CTE + "," + OVERLAY_CTE + "\nSELECT * FROM fct_macro_overlay"
+)
+
+
+AS_OF_CTE = """
+as_of AS (SELECT max(ingest_date) AS d FROM vendor_bars)"""
+
+
+def _report(suite: str, table: str, checks: list[tuple[str, str | None, str]]) -> str:
+    """Suite report rows: one count per (check, column, violating-row predicate)."""
+    counts = ",\n        ".join(f"count_if({pred}) AS u{i}" for i, (_, _, pred) in enumerate(checks))
+    rows = "\n    UNION ALL ".join(
+        f"SELECT {i} AS k, '{check}' AS \"check\", {'NULL' if col is None else repr(col)} AS \"column\", u{i} AS u "
+        f"FROM {suite}_counts"
+        for i, (check, col, _) in enumerate(checks)
+    )
+    return f"""
+{suite}_counts AS (
+    SELECT count(*) AS n,
+        {counts}
+    FROM {table}
+),
+{suite}_report AS (
+    SELECT '{suite}' AS suite, r."check", CAST(r."column" AS VARCHAR) AS "column",
+           CAST(c.n AS BIGINT) AS row_count, CAST(r.u AS BIGINT) AS unexpected_count, r.u = 0 AS success
+    FROM ({rows}) r, {suite}_counts c
+)"""
+
+
+_RAW_CHECKS = [
+    *[("not_null", c, f"{c} IS NULL") for c in ["date", "ticker", "open", "high", "low", "close", "volume"]],
+    ("in_set", "ticker", "ticker IS NOT NULL AND ticker NOT IN (SELECT ticker FROM watchlist)"),
+    ("greater_than_0", "close", "close <= 0"),
+    ("greater_than_0", "open", "open <= 0"),
+    ("at_least_0", "volume", "volume < 0"),
+    ("high_below_low", None, "high < low"),
+    ("future_date", "date", "date > (SELECT d FROM as_of)"),
+]
+_RETURN_CHECKS = [
+    *[
+        ("not_null", c, f"{c} IS NULL")
+        for c in ["date", "ticker", "close", "prev_close", "daily_return", "daily_return_pct", "volume"]
+    ],
+    ("in_set", "ticker", "ticker IS NOT NULL AND ticker NOT IN (SELECT ticker FROM watchlist)"),
+    ("greater_than_0", "close", "close <= 0"),
+    ("between", "daily_return", "daily_return < -1 OR daily_return > 1"),
+    ("row_count_above_0", None, "false"),
+]
+_VOLATILITY_CHECKS = [
+    *[("not_null", c, f"{c} IS NULL") for c in ["date", "ticker", "volatility_30d_annualized_pct", "obs_count"]],
+    ("greater_than_0", "volatility_30d_annualized_pct", "volatility_30d_annualized_pct <= 0"),
+    ("obs_count_not_30", "obs_count", "obs_count <> 30"),
+]
+
+SUITES_CTE = (
+    VOLATILITY_CTE
+    + ","
+    + AS_OF_CTE
+    + ","
+    + _report("raw_prices", "raw_prices", _RAW_CHECKS)
+    + ","
+    + _report("daily_returns", "fct_daily_returns", _RETURN_CHECKS).replace(
+        "r.u = 0 AS success", "r.u = 0 AS success_raw"
+    )
+    + ","
+    + _report("volatility", "fct_volatility", _VOLATILITY_CHECKS)
+    + """,
+daily_returns_fixed AS (
+    SELECT suite, "check", "column", row_count,
+           CASE WHEN "check" = 'row_count_above_0' THEN CAST(row_count = 0 AS BIGINT) ELSE unexpected_count END
+               AS unexpected_count
+    FROM daily_returns_report
+),
+all_reports AS (
+    SELECT * FROM raw_prices_report
+    UNION ALL SELECT *, unexpected_count = 0 FROM daily_returns_fixed
+    UNION ALL SELECT * FROM volatility_report
+)"""
+)
+
+VALIDATE_RAW_PRICES = "WITH " + SUITES_CTE + "\nSELECT * FROM all_reports WHERE suite = 'raw_prices'"
+VALIDATE_RETURNS = "WITH " + SUITES_CTE + "\nSELECT * FROM all_reports WHERE suite = 'daily_returns'"
+VALIDATE_VOLATILITY = "WITH " + SUITES_CTE + "\nSELECT * FROM all_reports WHERE suite = 'volatility'"
+DAILY_REFRESH = "WITH " + SUITES_CTE + "\nSELECT * FROM all_reports"
+VALIDATION_SUMMARY = (
+    "WITH "
+    + SUITES_CTE
+    + """
+SELECT suite, bool_and(success) AS success, CAST(count_if(NOT success) AS BIGINT) AS failed_count,
+       list_sort(coalesce(list(CASE WHEN "column" IS NULL THEN "check" ELSE "check" || ':' || "column" END)
+                          FILTER (WHERE NOT success), [])) AS failed_checks
+FROM all_reports GROUP BY suite"""
+)
+
+CHECK_NOT_NULL = (
+    "WITH "
+    + RAW_PRICES_CTE
+    + ",\n"
+    + "counts AS (SELECT count(*) AS n, "
+    + ", ".join(
+        f"count_if({c} IS NULL) AS {c}"
+        for c in ["date", "ticker", "open", "high", "low", "close", "volume", "dividends", "stock_splits", "extracted_at"]
+    )
+    + " FROM raw_prices)\n"
+    + "\nUNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", CAST(n AS BIGINT) AS row_count, CAST({c} AS BIGINT) AS unexpected_count, "
+        f"{c} = 0 AS success FROM counts"
+        for c in ["date", "ticker", "open", "high", "low", "close", "volume", "dividends", "stock_splits", "extracted_at"]
+    )
+)
+
+CHECK_IN_SET = (
+    "WITH "
+    + RAW_PRICES_CTE
+    + """
+SELECT 'ticker' AS "column", CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count_if(ticker IS NOT NULL AND ticker NOT IN (SELECT ticker FROM watchlist)) AS BIGINT) AS unexpected_count,
+       count_if(ticker IS NOT NULL AND ticker NOT IN (SELECT ticker FROM watchlist)) = 0 AS success
+FROM raw_prices"""
+)
+
+CHECK_BETWEEN = (
+    "WITH "
+    + RAW_PRICES_CTE
+    + """,
+counts AS (SELECT count(*) AS n, count_if(close <= 0) AS c, count_if(open <= 0) AS o, count_if(volume < 0) AS v
+           FROM raw_prices)
+SELECT 'close' AS "column", CAST(n AS BIGINT) AS row_count, CAST(c AS BIGINT) AS unexpected_count, c = 0 AS success FROM counts
+UNION ALL SELECT 'open', CAST(n AS BIGINT), CAST(o AS BIGINT), o = 0 FROM counts
+UNION ALL SELECT 'volume', CAST(n AS BIGINT), CAST(v AS BIGINT), v = 0 FROM counts"""
+)
+
+PRICE_ANOMALIES_CTE = (
+    RAW_PRICES_CTE
+    + ","
+    + AS_OF_CTE
+    + """,
+recent_prev AS (
+    SELECT ticker, date, close, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev_close
+    FROM raw_prices WHERE date >= (SELECT d FROM as_of) - 3
+),
+anomalies AS (
+    SELECT ticker, date, close, prev_close,
+           CAST(round((close - prev_close) / prev_close * 100, 2) AS DECIMAL(38,2)) AS return_pct
+    FROM recent_prev
+    WHERE prev_close IS NOT NULL AND prev_close <> 0 AND abs((close - prev_close) / prev_close) > 0.10
+)"""
+)
+
+PRICE_ANOMALIES = "WITH " + PRICE_ANOMALIES_CTE + "\nSELECT * FROM anomalies"
+
+ANOMALY_DIGEST = (
+    "WITH "
+    + PRICE_ANOMALIES_CTE
+    + """
+SELECT (SELECT d FROM as_of) AS as_of, CAST(count(*) AS BIGINT) AS event_count,
+       'Price anomaly detected (' || count(*) || ' event(s)):' || chr(10) ||
+       string_agg('  ' || ticker || ' on ' || strftime(date, '%Y-%m-%d') || ': ' || CAST(return_pct AS VARCHAR)
+                  || '% (close=' || CAST(CAST(round(close, 2) AS DECIMAL(38,2)) AS VARCHAR)
+                  || ', prev=' || CAST(CAST(round(prev_close, 2) AS DECIMAL(38,2)) AS VARCHAR) || ')',
+                  chr(10) ORDER BY date DESC, ticker) AS message
+FROM anomalies
+HAVING count(*) > 0"""
+)
+
+_PERIOD_CTE = (
+    RAW_PRICES_CTE
+    + ","
+    + AS_OF_CTE
+    + """,
+in_period AS (
+    SELECT * FROM raw_prices
+    WHERE date <= (SELECT d FROM as_of) AND date > (SELECT d FROM as_of) - INTERVAL 1 MONTH
+)"""
+)
+
+PRICE_HISTORY = (
+    "WITH "
+    + _PERIOD_CTE
+    + """
+SELECT * FROM in_period WHERE ticker = (SELECT min(ticker) FROM watchlist WHERE active)"""
+)
+
+_BULK_CTE = (
+    _PERIOD_CTE
+    + """,
+selected AS (SELECT * FROM in_period WHERE ticker IN (SELECT ticker FROM watchlist)),
+verdicts AS (
+    SELECT w.ticker,
+           CASE WHEN count(s.ticker) = 0 THEN 'empty'
+                WHEN coalesce(bool_or(s.high < s.low), false) THEN 'high_below_low'
+                WHEN coalesce(bool_or(s.close <= 0), false) THEN 'non_positive_close' END AS reason
+    FROM (SELECT DISTINCT ticker FROM watchlist) w LEFT JOIN selected s ON s.ticker = w.ticker
+    GROUP BY w.ticker
+)"""
+)
+
+PRICE_HISTORY_BULK = (
+    "WITH "
+    + _BULK_CTE
+    + """
+SELECT s.* FROM selected s JOIN verdicts v ON v.ticker = s.ticker WHERE v.reason IS NULL"""
+)
+
+PRICE_HISTORY_BULK_REJECTS = "WITH " + _BULK_CTE + "\nSELECT ticker, reason FROM verdicts WHERE reason IS NOT NULL"
+
+MACRO_FETCH_VERDICTS = (
+    "WITH "
+    + MACRO_OBSERVATIONS_CTE
+    + r"""
+SELECT j.fetch_id, j.series_id, j.run_date, j.accepted,
+       CASE WHEN j.metric_name IS NULL THEN 'unknown_series'
+            WHEN j.obs IS NULL THEN 'no_observations'
+            WHEN len(j.obs) = 0 THEN 'empty_observations'
+            WHEN NOT j.accepted THEN 'invalid_value' END AS reason
+FROM judged j"""
+)
+
+MACRO_SERIES = (
+    "WITH "
+    + MACRO_OBSERVATIONS_CTE
+    + """,
+wanted AS (SELECT min(series_id) AS s FROM macro_catalog),
+latest AS (SELECT max(fetch_id) AS f FROM judged WHERE accepted AND series_id = (SELECT s FROM wanted))
+SELECT date, value, series_id, extracted_at FROM accepted_observations
+WHERE fetch_id = (SELECT f FROM latest) AND date >= DATE '2020-01-01'"""
+)
+
+ASOF_JOIN = (
+    "WITH "
+    + RETURNS_CTE
+    + ",\n"
+    + MACRO_OBSERVATIONS_CTE
+    + """,
+series_obs AS (
+    SELECT date, CAST(value AS DECIMAL(18,6)) AS value FROM raw_macro
+    WHERE series_id = (SELECT min(series_id) FROM macro_catalog) AND date IS NOT NULL AND value IS NOT NULL
+)
+SELECT r.date, r.ticker, (SELECT o.value FROM series_obs o WHERE o.date <= r.date ORDER BY o.date DESC LIMIT 1) AS value
+FROM fct_daily_returns r"""
+)
+
+LAND_PRICE_FILES = f"""
+WITH gate AS (
+    SELECT batch_id FROM vendor_bars GROUP BY batch_id
+    HAVING NOT coalesce(bool_or({_nn("high")} < {_nn("low")}), false)
+       AND NOT coalesce(bool_or({_nn("close")} <= 0), false)
+)
+SELECT DISTINCT ON (batch_id, row_no) batch_id, row_no, ingest_date,
+       TRY_CAST(substr(bar_time, 1, 10) AS DATE) AS date, ticker,
+       {_nn("open")} AS open, {_nn("high")} AS high, {_nn("low")} AS low, {_nn("close")} AS close,
+       volume, {_nn("dividends")} AS dividends, {_nn("stock_splits")} AS stock_splits, extracted_at
+FROM vendor_bars WHERE batch_id IN (SELECT batch_id FROM gate)"""
+
+MODELS_CTE = (
+    VOLATILITY_CTE + "," + CORRELATION_CTE + ",\n" + MACRO_OBSERVATIONS_CTE + "," + OVERLAY_CTE
+)
+
+
+def _model_tests(model: str, key: list[str], not_null: list[str], accepted: dict[str, str]) -> str:
+    parts = [
+        f"SELECT '{model}' AS model, 'unique' AS test, '{','.join(key)}' AS \"column\", "
+        f"(SELECT count(*) FROM (SELECT 1 FROM {model} GROUP BY {', '.join(key)} HAVING count(*) > 1)) AS failures"
+    ]
+    parts += [
+        f"SELECT '{model}', 'not_null', '{c}', (SELECT count_if({c} IS NULL) FROM {model})" for c in not_null
+    ]
+    parts += [
+        f"SELECT '{model}', 'accepted_values', '{c}', (SELECT count(DISTINCT {c}) FROM {model} "
+        f"WHERE {c} IS NOT NULL AND {c} NOT IN ({values}))"
+        for c, values in accepted.items()
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+_TICKERS = "SELECT ticker FROM watchlist"
+VALIDATE_MODEL_CONTRACTS = (
+    "WITH "
+    + MODELS_CTE
+    + ",\ntests AS (\n"
+    + "\nUNION ALL ".join(
+        [
+            _model_tests("stg_prices", ["date", "ticker"], ["date", "ticker", "open", "high", "low", "close", "volume"], {"ticker": _TICKERS}),
+            _model_tests("stg_macro", ["date", "series_id"], ["date", "series_id", "metric_name", "value"], {"series_id": "SELECT series_id FROM macro_catalog"}),
+            _model_tests("fct_daily_returns", ["date", "ticker"], ["date", "ticker", "close", "prev_close", "daily_return", "daily_return_pct", "volume"], {"ticker": _TICKERS}),
+            _model_tests("fct_volatility", ["date", "ticker"], ["date", "ticker", "volatility_30d_annualized_pct", "volatility_30d_daily_pct", "obs_count"], {"ticker": _TICKERS}),
+            _model_tests("fct_correlations", ["date", "ticker_a", "ticker_b"], ["date", "ticker_a", "ticker_b", "correlation_30d", "obs_count"], {}),
+            _model_tests("fct_macro_overlay", ["date", "ticker"], ["date", "ticker", "close", "daily_return", "daily_return_pct"], {}),
+        ]
+    )
+    + "\n)\nSELECT model, test, \"column\", CAST(failures AS BIGINT) AS failures, failures = 0 AS success FROM tests"
+)
+
+BUILD_MARTS = (
+    "WITH "
+    + MODELS_CTE
+    + """
+SELECT 'stg_prices' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM stg_prices
+UNION ALL SELECT 'stg_macro', CAST(count(*) AS BIGINT) FROM stg_macro
+UNION ALL SELECT 'fct_daily_returns', CAST(count(*) AS BIGINT) FROM fct_daily_returns
+UNION ALL SELECT 'fct_volatility', CAST(count(*) AS BIGINT) FROM fct_volatility
+UNION ALL SELECT 'fct_correlations', CAST(count(*) AS BIGINT) FROM fct_correlations
+UNION ALL SELECT 'fct_macro_overlay', CAST(count(*) AS BIGINT) FROM fct_macro_overlay"""
 )
 
 
@@ -343,4 +653,25 @@ def reference_sql() -> dict[str, str]:
         "load_raw_macro": LOAD_RAW_MACRO,
         "stage_macro": STAGE_MACRO,
         "macro_overlay": MACRO_OVERLAY,
+        "validate_raw_prices": VALIDATE_RAW_PRICES,
+        "validate_returns": VALIDATE_RETURNS,
+        "validate_volatility": VALIDATE_VOLATILITY,
+        "validation_summary": VALIDATION_SUMMARY,
+        "daily_refresh": DAILY_REFRESH,
+        "check_not_null": CHECK_NOT_NULL,
+        "check_in_set": CHECK_IN_SET,
+        "check_between": CHECK_BETWEEN,
+        "price_anomalies": PRICE_ANOMALIES,
+        "anomaly_digest": ANOMALY_DIGEST,
+        "price_history": PRICE_HISTORY,
+        "price_history_bulk": PRICE_HISTORY_BULK,
+        "price_history_bulk_rejects": PRICE_HISTORY_BULK_REJECTS,
+        "macro_fetch_verdicts": MACRO_FETCH_VERDICTS,
+        "macro_series": MACRO_SERIES,
+        "asof_join": ASOF_JOIN,
+        "land_price_files": LAND_PRICE_FILES,
+        "validate_model_contracts": VALIDATE_MODEL_CONTRACTS,
+        "build_marts": BUILD_MARTS,
+        "stream_raw_prices": LOAD_RAW_PRICES,
+        "stream_raw_macro": LOAD_RAW_MACRO,
     }
