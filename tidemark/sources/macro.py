@@ -166,7 +166,7 @@ def land_macro_payloads(
     )
     failed.write.mode("overwrite").parquet(f"{quarantine_path}/failed_run_dates")
     (
-        landed.repartition("run_date")
+        landed.hint("rebalance", "run_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
