@@ -148,3 +148,30 @@ def test_load_completeness(spark):
     )
     got = sorted(tuple(r) for r in load_completeness(bars, wl).collect())
     assert got == [(D(2024, 1, 3), "D"), (D(2024, 1, 4), "A")]
+
+
+def test_normalize_vendor_history(spark):
+    from tidemark.sources.vendor import normalize_history
+
+    frame = spark.createDataFrame(
+        [("2024-01-02T00:00:00+09:00", 1.0, 2.0, 0.5, 1.5, 10, "x")],
+        "Datetime string, Open double, High double, Low double, Close double, Volume long, Extra string",
+    )
+    out = normalize_history(frame, "X.KX", dt.datetime(2024, 1, 3, 1, 0)).collect()
+    assert out[0]["date"] == D(2024, 1, 2) and out[0]["ticker"] == "X.KX"
+    assert out[0]["dividends"] == 0.0 and out[0]["stock_splits"] == 0.0 and out[0]["volume"] == 10
+    with pytest.raises(MissingColumnsError):
+        normalize_history(frame.drop("Close"), "X", dt.datetime(2024, 1, 3))
+
+
+def test_read_landing_back_with_partition_filters(spark, scratch):
+    rows = [
+        (1, 0, D(2024, 1, 3), "A", "2024-01-02 00:00:00-05:00", 10.0),
+        (2, 0, D(2024, 1, 4), "A", "2024-01-03 00:00:00-05:00", 11.0),
+        (3, 0, D(2024, 1, 4), "B", "2024-01-03 00:00:00-05:00", 12.0),
+    ]
+    landing.land_price_files(bar_rows(spark, rows), f"{scratch}/landing", f"{scratch}/q")
+    back = landing.read_landed_prices(spark, f"{scratch}/landing", ingest_dates=[D(2024, 1, 4)], tickers=["B"])
+    assert [(r["batch_id"], r["close"]) for r in back.collect()] == [(3, 12.0)]
+    files = landing.landed_files(spark, f"{scratch}/landing").collect()
+    assert sum(r["row_count"] for r in files) == 3 and len(files) == 3

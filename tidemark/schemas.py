@@ -57,6 +57,23 @@ RAW_PRICES = _schema(
     ("extracted_at", TimestampNTZType()),
 )
 
+# Landed vendor bars: accepted rows of the landing area.
+LANDED_PRICES = _schema(
+    ("batch_id", LongType()),
+    ("row_no", IntegerType()),
+    ("ingest_date", DateType()),
+    ("date", DateType()),
+    ("ticker", StringType()),
+    ("open", DoubleType()),
+    ("high", DoubleType()),
+    ("low", DoubleType()),
+    ("close", DoubleType()),
+    ("volume", LongType()),
+    ("dividends", DoubleType()),
+    ("stock_splits", DoubleType()),
+    ("extracted_at", TimestampNTZType()),
+)
+
 # The stored raw price table has the raw price layout.
 PRICE_STORE = RAW_PRICES
 
