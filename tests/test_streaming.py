@@ -2,7 +2,7 @@ import random
 
 from tests.helpers import D, bar_rows, raw_rows
 from tidemark.operators.merge import RAW_PRICE_COLUMNS, upsert_prices
-from tidemark.streaming.ingest import stream_price_files
+from tidemark.streaming.ingest import compact_price_table, read_price_table, stream_price_files
 
 
 def test_stream_equals_batch_and_resumes_without_reapplying(spark, scratch):
@@ -29,3 +29,11 @@ def test_stream_equals_batch_and_resumes_without_reapplying(spark, scratch):
     # A restart with nothing new changes nothing.
     again = stream_price_files(spark, landed, stored, table, ckpt, max_files_per_trigger=1)
     assert sorted(tuple(r) for r in again.collect()) == expected
+
+    # Compaction folds the deltas into a new base with the same content.
+    compact_price_table(spark, table, f"{scratch}/compacted")
+    assert sorted(tuple(r) for r in read_price_table(spark, f"{scratch}/compacted").collect()) == expected
+
+    # Every micro-batch applied a single landed file; an early epoch holds less.
+    first = read_price_table(spark, table, up_to_epoch=0).count()
+    assert first <= len(expected)

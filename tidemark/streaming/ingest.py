@@ -1,21 +1,25 @@
 """Apply landed files to the raw tables incrementally, exactly once per file.
 
 A file stream (``readStream.parquet``) over the landing folder feeds ``foreachBatch``.
-Each micro-batch merges its rows into the current table version and writes the result
-as the next version; the stream's checkpoint records which files were applied, so a
-restart resumes at the first unapplied file and a file already seen is not read again.
-
-Versions live under ``{table}/v={n}``: version 0 is the starting table, and micro-batch
-``e`` reads version ``e`` and writes version ``e + 1``. If a run stops after writing a
-version but before committing its micro-batch, the restart re-runs that micro-batch,
-which rewrites the same version from the same input. ``{table}/_latest`` names the
-newest complete version.
-
-The stored version keeps each key's arrival sequence (last writer and first writer),
-so the merge is associative and order-independent: the final table equals the one-shot
-batch upsert of everything, whatever the micro-batch boundaries or file order, and
-replaying a file changes nothing. No watermark is used: an old date may be revised at
-any time, so nothing is ever dropped as late.
+The stream's checkpoint records which files were applied, so a restart resumes at the
+first unapplied file and a file already seen is not read again.
+
+Storage is a base plus one delta per micro-batch:
+
+* ``{table}/base``: the table the stream started from;
+* ``{table}/deltas/epoch={e}``: the rows of micro-batch ``e``, already merged on the key.
+
+Every stored row keeps its key's arrival sequence (last writer and first writer), so the
+merge is associative and order-independent: the table is the merge of the base and all
+deltas, whatever the micro-batch boundaries or file order, and it equals the one-shot
+batch upsert of everything. A micro-batch therefore writes only its own delta, work
+proportional to the batch rather than to the table; a replayed micro-batch rewrites the
+same delta, and replaying a file changes nothing. Reading merges base and deltas in one
+aggregation; ``compact_*`` folds them into a new base folder. The table as of epoch
+``e`` is the base plus the deltas up to ``e``, each written atomically by its micro-batch.
+
+No watermark is used: an old date may be revised at any time, so nothing is ever
+dropped as late.
 """
 
 from __future__ import annotations
@@ -42,9 +46,10 @@ from tidemark.sources.macro import fetch_observations, parse_fetches
 
 DEFAULT_MAX_FILES_PER_TRIGGER = 64
 
-
-def _version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir}/v={version}"
+_MACRO_STATE = (
+    "date date, series_id string, metric_name string, value double, extracted_at timestamp_ntz, "
+    "seq struct<batch:bigint,position:bigint>"
+)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -55,38 +60,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> int:
-    """The newest complete version of a streamed table."""
-    return spark.read.json(f"{table_dir}/_latest").first()["version"]
-
-
-def _publish(spark: SparkSession, table_dir: str, version: int) -> None:
-    spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("overwrite").json(
-        f"{table_dir}/_latest"
-    )
-
-
-def read_version(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame:
-    """A version of a streamed table, with its sequence columns."""
-    v = latest_version(spark, table_dir) if version is None else version
-    return spark.read.parquet(_version_path(table_dir, v))
+def _stored_state(spark: SparkSession, table_dir: str, up_to_epoch: int | None) -> DataFrame:
+    """Base and deltas (up to an epoch, if given) as one sequence-carrying state."""
+    state = spark.read.parquet(f"{table_dir}/base")
+    deltas_path = f"{table_dir}/deltas"
+    if _exists(spark, deltas_path):
+        deltas = spark.read.parquet(deltas_path)
+        if up_to_epoch is not None:
+            deltas = deltas.where(F.col("epoch") <= up_to_epoch)
+        state = state.unionByName(deltas.drop("epoch"))
+    return state
 
 
 def _run_stream(
-    spark: SparkSession,
     source: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    merge_batch: Callable[[DataFrame, DataFrame, int], DataFrame],
-) -> int:
-    """Drive ``source`` to completion (available-now trigger); returns the last version."""
+    delta_of: Callable[[DataFrame, int], DataFrame],
+) -> None:
+    """Drive ``source`` to completion (available-now trigger), one delta per micro-batch."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
-        current = session.read.parquet(_version_path(table_dir, epoch_id))
-        merged = merge_batch(current, batch, epoch_id)
-        merged.write.mode("overwrite").parquet(_version_path(table_dir, epoch_id + 1))
-        _publish(session, table_dir, epoch_id + 1)
+        delta_of(batch, epoch_id).write.mode("overwrite").parquet(f"{table_dir}/deltas/epoch={epoch_id}")
 
     query = (
         source.writeStream.foreachBatch(apply)
@@ -97,7 +92,21 @@ def _run_stream(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return latest_version(spark, table_dir)
+
+
+# -- Prices --------------------------------------------------------------------------
+
+
+def read_price_table(spark: SparkSession, table_dir: str, up_to_epoch: int | None = None) -> DataFrame:
+    """The streamed raw price table (base merged with its deltas), raw price layout."""
+    events = price_state_events(_stored_state(spark, table_dir, up_to_epoch))
+    return merge_price_events(events).select(*RAW_PRICE_COLUMNS)
+
+
+def compact_price_table(spark: SparkSession, table_dir: str, out_dir: str) -> None:
+    """Fold base and deltas into a new base at ``out_dir`` (never over the folder read)."""
+    events = price_state_events(_stored_state(spark, table_dir, None))
+    merge_price_events(events, keep_sequence=True).write.mode("errorifexists").parquet(f"{out_dir}/base")
 
 
 def stream_price_files(
@@ -110,32 +119,45 @@ def stream_price_files(
 ) -> DataFrame:
     """Merge landed vendor bar files (``vendor_bars`` layout) into the raw price table.
 
-    ``stored`` is the raw table before any landed file; it becomes version 0 the first
-    time the stream runs against ``table_dir``. Returns the newest version in the raw
-    price layout.
+    ``stored`` is the raw table before any landed file; it becomes the base the first
+    time the stream runs against ``table_dir``. Returns the table after every file.
     """
-    if not _exists(spark, _version_path(table_dir, 0)):
-        initial = merge_price_events(stored_price_events(stored), keep_sequence=True)
-        initial.write.mode("overwrite").parquet(_version_path(table_dir, 0))
-        _publish(spark, table_dir, 0)
+    if not _exists(spark, f"{table_dir}/base"):
+        merge_price_events(stored_price_events(stored), keep_sequence=True).write.mode("overwrite").parquet(
+            f"{table_dir}/base"
+        )
 
-    def merge_batch(current: DataFrame, batch: DataFrame, _epoch: int) -> DataFrame:
-        events = price_state_events(current).unionByName(with_roles(landed_price_events(batch)))
-        return merge_price_events(events, keep_sequence=True)
+    def delta_of(batch: DataFrame, _epoch: int) -> DataFrame:
+        return merge_price_events(with_roles(landed_price_events(batch)), keep_sequence=True)
 
     source = (
         spark.readStream.schema(VENDOR_BARS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing_dir)
     )
-    version = _run_stream(spark, source, table_dir, checkpoint_dir, merge_batch)
-    return read_version(spark, table_dir, version).select(*RAW_PRICE_COLUMNS)
+    _run_stream(source, table_dir, checkpoint_dir, delta_of)
+    return read_price_table(spark, table_dir)
+
+
+# -- Macro ---------------------------------------------------------------------------
 
 
 def _macro_state_events(state: DataFrame) -> DataFrame:
     return state.select("date", "series_id", "seq", "metric_name", "value", "extracted_at")
 
 
+def read_macro_table(spark: SparkSession, table_dir: str, up_to_epoch: int | None = None) -> DataFrame:
+    """The streamed raw macro table (base merged with its deltas), raw macro layout."""
+    events = _macro_state_events(_stored_state(spark, table_dir, up_to_epoch))
+    return merge_macro_events(events).select(*RAW_MACRO_COLUMNS)
+
+
+def compact_macro_table(spark: SparkSession, table_dir: str, out_dir: str) -> None:
+    """Fold base and deltas into a new base at ``out_dir`` (never over the folder read)."""
+    events = _macro_state_events(_stored_state(spark, table_dir, None))
+    merge_macro_events(events, keep_sequence=True).write.mode("errorifexists").parquet(f"{out_dir}/base")
+
+
 def stream_macro_fetches(
     spark: SparkSession,
     payload_dir: str,
@@ -148,33 +170,27 @@ def stream_macro_fetches(
     """Merge landed macro responses (``macro_payloads`` layout) into the raw macro table.
 
     Each micro-batch gates its fetches, writes the rejected ones to
-    ``{quarantine_dir}/batch={epoch}`` and merges accepted observations (last fetch and
-    payload position win). Returns the newest version in the raw macro layout.
+    ``{quarantine_dir}/epoch={e}`` and writes its accepted observations, merged on the key
+    (last fetch and payload position win), as its delta. Returns the table after every
+    fetch.
     """
-    if not _exists(spark, _version_path(table_dir, 0)):
-        empty = spark.createDataFrame(
-            [],
-            "date date, series_id string, seq struct<batch:bigint,position:bigint>, "
-            "metric_name string, value double, extracted_at timestamp_ntz",
-        )
-        empty.write.mode("overwrite").parquet(_version_path(table_dir, 0))
-        _publish(spark, table_dir, 0)
+    if not _exists(spark, f"{table_dir}/base"):
+        spark.createDataFrame([], _MACRO_STATE).write.mode("overwrite").parquet(f"{table_dir}/base")
 
-    def merge_batch(current: DataFrame, batch: DataFrame, epoch: int) -> DataFrame:
+    def delta_of(batch: DataFrame, epoch: int) -> DataFrame:
         fetches = parse_fetches(batch, catalog)
         (
             fetches.where(~F.col("accepted"))
             .select("fetch_id", "series_id", "run_date", "reason")
             .write.mode("overwrite")
-            .parquet(f"{quarantine_dir}/batch={epoch}")
+            .parquet(f"{quarantine_dir}/epoch={epoch}")
         )
-        events = _macro_state_events(current).unionByName(macro_events(fetch_observations(fetches)))
-        return merge_macro_events(events, keep_sequence=True)
+        return merge_macro_events(macro_events(fetch_observations(fetches)), keep_sequence=True)
 
     source = (
         spark.readStream.schema(MACRO_PAYLOADS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(payload_dir)
     )
-    version = _run_stream(spark, source, table_dir, checkpoint_dir, merge_batch)
-    return read_version(spark, table_dir, version).select(*RAW_MACRO_COLUMNS)
+    _run_stream(source, table_dir, checkpoint_dir, delta_of)
+    return read_macro_table(spark, table_dir)
