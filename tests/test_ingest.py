@@ -2,7 +2,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import D, TS, bar_rows, raw_rows
 from tidemark.operators.completeness import load_completeness

@@ -1,7 +1,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from tests.helpers import D, TS, bar_rows, raw_rows
 from tidemark.operators.merge import (

@@ -37,8 +37,13 @@ def accepted_observations(t: MarketTables) -> DataFrame:
 
 
 def raw_macro(t: MarketTables) -> DataFrame:
-    """Raw macro table: accepted observations upserted, last write wins."""
-    return upsert_macro(accepted_observations(t))
+    """Raw macro table: accepted observations upserted, last write wins.
+
+    Repeated fetch rows are not dropped first: their observations carry the same
+    sequence and values, so the keyed merge absorbs them without a payload shuffle.
+    """
+    fetches = parse_fetches(t.macro_payloads, t.macro_catalog, distinct=False)
+    return upsert_macro(fetch_observations(fetches))
 
 
 def stg_prices(t: MarketTables) -> DataFrame:

@@ -40,13 +40,16 @@ class MacroFetchError(RuntimeError):
     """No usable fetch for a requested series or run date."""
 
 
-def parse_fetches(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per distinct fetch with its observations array, catalog name and verdict.
+def parse_fetches(payloads: DataFrame, catalog: DataFrame, distinct: bool = True) -> DataFrame:
+    """One row per fetch with its observations array, catalog name and verdict.
 
     Columns: fetch_id, series_id, run_date, fetched_at, metric_name, observations,
-    reason (null when accepted), accepted.
+    reason (null when accepted), accepted. With ``distinct`` repeated fetch rows are
+    dropped first (a shuffle of the payload text, combined map-side); consumers that
+    merge on a key with the fetch's sequence can skip that, since copies carry the same
+    sequence and values.
     """
-    fetches = payloads.dropDuplicates(["fetch_id"])
+    fetches = payloads.dropDuplicates(["fetch_id"]) if distinct else payloads
     names = broadcast_if_small(
         catalog.select(F.col("series_id").alias("_catalog_id"), "metric_name")
     )
