@@ -187,8 +187,13 @@ def rolling_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correlation_vs_benchmark(spark: SparkSession, root: str) -> DataFrame:
-    """Rolling correlation of every ticker with the benchmark pair ZNC-USD."""
-    return _vs_benchmark(m.fct_daily_returns(_tables(spark, root)), DEFAULT_BENCHMARK)
+    """Rolling correlation of every ticker with the benchmark pair ZNC-USD.
+
+    Returns are computed once and checkpointed, so the size check of the broadcast
+    benchmark side and the join both read the checkpoint instead of recomputing them.
+    """
+    returns = m.fct_daily_returns(_tables(spark, root)).checkpoint()
+    return _vs_benchmark(returns, DEFAULT_BENCHMARK)
 
 
 def macro_overlay(spark: SparkSession, root: str) -> DataFrame:

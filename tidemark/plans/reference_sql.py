@@ -258,7 +258,7 @@ fetches AS (
            END AS obs
     FROM macro_payloads
 ),
-judged AS (
+gated AS (
     SELECT f.*, c.metric_name,
            c.series_id IS NOT NULL AND f.obs IS NOT NULL AND len(f.obs) > 0
            AND NOT list_bool_or([o.value IS NULL OR (o.value <> '.' AND NOT regexp_full_match(o.value,
@@ -268,7 +268,7 @@ judged AS (
 ),
 observations AS (
     SELECT fetch_id, series_id, metric_name, fetched_at, unnest(obs) AS o, unnest(range(len(obs))) AS pos
-    FROM judged WHERE accepted
+    FROM gated WHERE accepted
 ),
 accepted_observations AS (
     SELECT fetch_id, pos, TRY_CAST(o.date AS DATE) AS date, series_id, metric_name,
@@ -540,7 +540,7 @@ SELECT j.fetch_id, j.series_id, j.run_date, j.accepted,
             WHEN j.obs IS NULL THEN 'no_observations'
             WHEN len(j.obs) = 0 THEN 'empty_observations'
             WHEN NOT j.accepted THEN 'invalid_value' END AS reason
-FROM judged j"""
+FROM gated j"""
 )
 
 MACRO_SERIES = (
@@ -548,7 +548,7 @@ MACRO_SERIES = (
     + MACRO_OBSERVATIONS_CTE
     + """,
 wanted AS (SELECT min(series_id) AS s FROM macro_catalog),
-latest AS (SELECT max(fetch_id) AS f FROM judged WHERE accepted AND series_id = (SELECT s FROM wanted))
+latest AS (SELECT max(fetch_id) AS f FROM gated WHERE accepted AND series_id = (SELECT s FROM wanted))
 SELECT date, value, series_id, extracted_at FROM accepted_observations
 WHERE fetch_id = (SELECT f FROM latest) AND date >= DATE '2020-01-01'"""
 )
