@@ -99,3 +99,22 @@ def test_contracts_declare_43_tests(spark):
 def test_failing_rows_ignores_null_predicates(spark):
     raw = raw_rows(spark, [(D(2024, 1, 2), "A", 10.0, 9.0, 11.0), (D(2024, 1, 3), "A", 10.0, None, 11.0)])
     assert q.failing_rows(raw, F.col("high") < F.col("low")).count() == 1
+
+
+def test_raw_spellings_collide_after_staging(spark):
+    from tidemark.operators.collisions import ticker_key_collisions
+    from tidemark.operators.staging import stage_prices
+
+    raw = raw_rows(spark, [(D(2024, 1, 2), "aapl", 10.0), (D(2024, 1, 2), "AAPL", 11.0), (D(2024, 1, 3), "AAPL", 12.0)])
+    dup = q.duplicate_keys(stage_prices(raw), ["date", "ticker"]).collect()
+    assert [(r["date"], r["ticker"], r["occurrences"]) for r in dup] == [(D(2024, 1, 2), "AAPL", 2)]
+    col = ticker_key_collisions(raw).collect()
+    assert col[0]["raw_tickers"] == ["AAPL", "aapl"] and col[0]["row_count"] == 2
+
+
+def test_no_dividends_gives_no_rows_with_four_columns(spark):
+    from tidemark.sources.prices import dividend_history
+
+    out = dividend_history(raw_rows(spark, [(D(2024, 1, 2), "A", 10.0, 11.0, 9.0, 10.0, 1, 0.0),
+                                            (D(2024, 1, 3), "A", 10.0, 11.0, 9.0, 10.0, 1, None)]))
+    assert out.count() == 0 and out.columns == ["date", "dividend", "ticker", "extracted_at"]
