@@ -48,3 +48,9 @@ def test_daily_refresh_reports_every_suite(spark, data_dir):
     rep = jobs.daily_refresh(spark, f"{data_dir}/sf0.001").collect()
     assert sorted({r["suite"] for r in rep}) == ["daily_returns", "raw_prices", "volatility"]
     assert len(rep) == 30
+
+
+def test_command_line_lists_every_job():
+    from tidemark.__main__ import job_names
+
+    assert set(JOBS) <= set(job_names())
