@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, packing, pii, quality, simhash, token_counts
+from tidemark.llm import decontaminate, language_model, neighbours, packing, pages, pii, quality, simhash, token_counts
 from tidemark.llm.common import table
 from tidemark.llm.tokens import default_tokenizer
 
@@ -48,3 +48,18 @@ def personal_identifiers(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(pii.listing(F.col("known")), 256).alias("base_sha256"),
         pii.listing(F.concat("known", "learned")).alias("spans"),
     )
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a bigram model of the others."""
+    return language_model.score_texts(table(spark, root, "documents"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return neighbours.nearest_neighbours(table(spark, root, "embeddings"), every=100, k=10)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.main_text(table(spark, root, "pages"))
