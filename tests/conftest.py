@@ -3,10 +3,21 @@ import sys
 import tempfile
 from pathlib import Path
 
+import pyspark
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+ROOT = str(Path(__file__).resolve().parents[1])
+sys.path.insert(0, ROOT)
+# Spark's Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
+
+def names_checkpoint_folder() -> bool:
+    """Whether spark-defaults.conf sets a checkpoint folder."""
+    home = os.environ.get("SPARK_HOME") or str(Path(pyspark.__file__).parent)
+    defaults = Path(os.environ.get("SPARK_CONF_DIR", f"{home}/conf"), "spark-defaults.conf")
+    return defaults.exists() and "spark.checkpoint.dir" in defaults.read_text()
 
 
 @pytest.fixture(scope="session")
@@ -19,13 +30,11 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
     )
+    # Tests set their own shared folder only where Spark's defaults name none.
+    if not names_checkpoint_folder():
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemark-checkpoints-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Tests set their own shared folder only where the session names none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

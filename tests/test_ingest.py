@@ -45,8 +45,7 @@ def test_landing_drops_rejected_files_and_copies(spark, scratch):
 
     # Re-landing one run date replaces only its own partitions.
     landing.land_price_files(bar_rows(spark, [rows[3]]), f"{scratch}/landing", f"{scratch}/quarantine")
-    back = spark.read.parquet(f"{scratch}/landing")
-    assert back.count() == 3
+    assert landing.read_landed_prices(spark, f"{scratch}/landing").count() == 3
     with pytest.raises(landing.EmptyLandingError):
         landing.write_landed_prices(landing.accepted_bars(bars.where("false")), f"{scratch}/empty")
 
@@ -174,3 +173,43 @@ def test_read_landing_back_with_partition_filters(spark, scratch):
     assert [(r["batch_id"], r["close"]) for r in back.collect()] == [(3, 12.0)]
     files = landing.landed_files(spark, f"{scratch}/landing").collect()
     assert sum(r["row_count"] for r in files) == 3 and len(files) == 3
+
+
+def test_a_rerun_replaces_its_run_date_even_with_nothing(spark, scratch):
+    good = (1, 0, D(2024, 1, 3), "A", "2024-01-02 00:00:00-05:00", 10.0)
+    other = (2, 0, D(2024, 1, 4), "A", "2024-01-03 00:00:00-05:00", 11.0)
+    kept = (3, 0, D(2024, 1, 3), "B", "2024-01-02 00:00:00-05:00", 12.0)
+    bad = (*good[:5], -1.0)
+    where = f"{scratch}/landing", f"{scratch}/quarantine"
+    state = lambda: (
+        sorted(r["batch_id"] for r in landing.read_landed_prices(spark, where[0]).collect()),
+        [r["batch_id"] for r in landing.read_price_quarantine(spark, where[1]).collect()],
+    )
+    landing.land_price_files(bar_rows(spark, [good, other, kept]), *where)
+    assert state() == ([1, 2, 3], [])
+    landing.land_price_files(bar_rows(spark, [bad, kept]), *where)
+    assert state() == ([2, 3], [1])
+    landing.land_price_files(bar_rows(spark, [good, kept]), *where)
+    assert state() == ([1, 2, 3], [])
+
+
+def test_macro_reruns_keep_the_failures_of_other_dates(spark, scratch):
+    from tidemark.sources.macro import read_failed_run_dates, read_landed_macro
+
+    catalog = spark.createDataFrame(CATALOG_ROWS, MACRO_CATALOG)
+    fine, broken = _body([("2024-01-01", "1")]), "{}"
+    first, second, third = D(2024, 2, 1), D(2024, 2, 2), D(2024, 2, 3)
+    where = f"{scratch}/landing", f"{scratch}/quarantine"
+    failed = lambda: [(r["run_date"], r["fetch_count"], r["reasons"]) for r in read_failed_run_dates(spark, where[1]).collect()]
+    land_macro_payloads(_payloads(spark, [(1, "S1", first, 500, broken), (2, "S1", second, 200, fine)]), catalog, *where)
+    land_macro_payloads(_payloads(spark, [(3, "S1", third, 200, fine)]), catalog, *where)
+    assert failed() == [(first, 1, ["no_observations"])]
+    land_macro_payloads(_payloads(spark, [(1, "S1", first, 200, fine)]), catalog, *where)
+    assert failed() == [] and read_landed_macro(spark, where[0]).count() == 3
+
+
+def test_macro_series_end_is_inclusive(spark):
+    catalog = spark.createDataFrame(CATALOG_ROWS, MACRO_CATALOG)
+    payloads = _payloads(spark, [(1, "S1", D(2024, 2, 1), 200, _body([("2024-01-01", "1"), ("2024-01-02", "2"), ("2024-01-03", "3")]))])
+    got = macro_series(payloads, catalog, "S1", "2024-01-02", "2024-01-02").collect()
+    assert [r["value"] for r in got] == [2.0]

@@ -3,6 +3,7 @@ import math
 from decimal import Decimal
 
 import pandas as pd
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.helpers import D, raw_rows, trading_days
@@ -174,7 +175,9 @@ def test_overlay_matches_pandas_merge_asof(spark):
 def test_running_sums_agree_with_sliding_frames(spark):
     import random
 
-    from tidemark.operators.rolling import _running_sum_pair_stats, _sliding_pair_stats
+    from pyspark.sql import Window
+
+    from tidemark.operators.rolling import _rolling_pair_stats
 
     rnd = random.Random(17)
     rows = []
@@ -188,8 +191,12 @@ def test_running_sums_agree_with_sliding_frames(spark):
     df = spark.createDataFrame(rows, "k string, date date, x decimal(28,8), y decimal(28,8)")
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     legs = df.select("k", "date", F.when(both, F.col("x")).alias("x"), F.when(both, F.col("y")).alias("y"))
-    fast = {(r["k"], r["date"]): r["correlation_30d"] for r in _running_sum_pair_stats(legs, ["k"], 30).collect()}
-    slow = {(r["k"], r["date"]): r["correlation_30d"] for r in _sliding_pair_stats(legs, ["k"], 30).collect()}
+    fast = {(r["k"], r["date"]): r["correlation_30d"] for r in _rolling_pair_stats(df, ["k"], 30).collect()}
+    frame = Window.partitionBy("k").orderBy("date").rowsBetween(-29, 0)
+    x, y = F.col("x").cast("double"), F.col("y").cast("double")
+    corr = F.try_divide(F.covar_samp(x, y).over(frame), F.stddev_samp(x).over(frame) * F.stddev_samp(y).over(frame))
+    sliding = legs.select("k", "date", F.round(corr, 4).alias("c"), F.count(F.lit(1)).over(frame).alias("n")).where("n = 30")
+    slow = {(r["k"], r["date"]): r["c"] for r in sliding.collect()}
     assert fast.keys() == slow.keys() and len(fast) == 2 * 91
     assert any(v is None for v in fast.values())
     for key, v in slow.items():
@@ -198,11 +205,16 @@ def test_running_sums_agree_with_sliding_frames(spark):
             assert abs(v - fast[key]) <= 1e-4
 
 
-def test_extreme_returns_take_the_sliding_path(spark):
+def test_extreme_returns_leave_other_windows_exact(spark):
     days = trading_days(D(2024, 1, 1), 40)
     a = [(d, "A", 100.0 + (i % 5)) for i, d in enumerate(days)]
     b = [(d, "B", (1e-6 if i == 3 else 50.0 + (i % 7))) for i, d in enumerate(days)]
     b[4] = (days[4], "B", 1e9)
     rets = daily_returns(stage_prices(raw_rows(spark, a + b)))
-    out = rolling_correlation(rets).collect()
+    out = {r["date"]: r["correlation_30d"] for r in rolling_correlation(rets).collect()}
     assert len(out) == 40 - 1 - 29
+    by_day = {t: {r["date"]: float(r["daily_return"]) for r in rets.where(F.col("ticker") == t).collect()} for t in "AB"}
+    for day, got in out.items():
+        frame = [d for d in days[1:] if d <= day][-30:]
+        expected = np.corrcoef([by_day["A"][d] for d in frame], [by_day["B"][d] for d in frame])[0, 1]
+        assert abs(got - expected) <= 1e-4

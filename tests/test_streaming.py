@@ -37,3 +37,18 @@ def test_stream_equals_batch_and_resumes_without_reapplying(spark, scratch):
     # Every micro-batch applied a single landed file; an early epoch holds less.
     first = read_price_table(spark, table, up_to_epoch=0).count()
     assert first <= len(expected)
+
+
+def test_an_interrupted_base_or_delta_does_not_count(spark, scratch):
+    stored = raw_rows(spark, [(D(2024, 1, 3), "A", 7.0), (D(2024, 1, 4), "A", 8.0)])
+    bars = bar_rows(spark, [(1, 0, D(2024, 1, 5), "A", "2024-01-04 00:00:00-05:00", 9.0)])
+    expected = sorted(tuple(r) for r in upsert_prices(stored, bars).collect())
+    bars.write.parquet(f"{scratch}/landed")
+    whole = stream_price_files(spark, f"{scratch}/landed", stored, f"{scratch}/whole", f"{scratch}/c1")
+    assert sorted(tuple(r) for r in whole.collect()) == expected
+    # A base that holds only part of the stored rows, and a delta without its mark.
+    part = spark.read.parquet(f"{scratch}/whole/base").where("date = date'2024-01-03'")
+    part.write.parquet(f"{scratch}/broken/base")
+    part.write.parquet(f"{scratch}/broken/deltas/epoch=0")
+    out = stream_price_files(spark, f"{scratch}/landed", stored, f"{scratch}/broken", f"{scratch}/c2")
+    assert sorted(tuple(r) for r in out.collect()) == expected

@@ -1,6 +1,6 @@
 """Run one named job from the command line.
 
-    python -m tidemark JOB TABLES_FOLDER [--out PATH] [--show N]
+    python -m tidemark JOB TABLES_FOLDER [--set NAME=VALUE ...] [--out PATH] [--show N]
 
 With ``--out`` the result is written as Parquet (the folder must not exist yet);
 otherwise its row count and first rows are printed. The Spark session comes from the
@@ -31,10 +31,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding the input tables as Parquet")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, such as ticker=ABC or block=true")
     args = parser.parse_args(argv)
+    given = dict(pair.split("=", 1) for pair in args.set)
+    given = {k: {"true": True, "false": False}.get(v.lower(), v) for k, v in given.items()}
 
     spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.tables)
+    result = getattr(jobs, args.job)(spark, args.tables, **given)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -2,17 +2,13 @@
 
 from tidemark.functions.columns import (
     bar_date,
-    is_decimal_text,
     nan_to_null,
     normalize_ticker,
     price_decimal,
 )
-from tidemark.functions.sizing import broadcast_if_small
 
 __all__ = [
     "bar_date",
-    "broadcast_if_small",
-    "is_decimal_text",
     "nan_to_null",
     "normalize_ticker",
     "price_decimal",

@@ -44,14 +44,3 @@ def price_decimal(col: Column | str) -> Column:
     """A raw double as ``decimal(18,6)``, rounded half up."""
     c = F.col(col) if isinstance(col, str) else col
     return c.cast(PRICE_DECIMAL)
-
-
-def is_decimal_text(col: Column | str) -> Column:
-    """True when the text is a plain decimal number (see ``DECIMAL_TEXT_PATTERN``)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.rlike(DECIMAL_TEXT_PATTERN), F.lit(False))
-
-
-def round_half_up(col: Column, places: int) -> Column:
-    """Spark's ``round`` rounds half up (``bround`` would round half to even)."""
-    return F.round(col, places)

@@ -2,13 +2,12 @@
 
 Parquet has no ``MERGE``; an upsert here is a pure function from (stored rows, incoming
 rows) to the new table, computed with one shuffle on the key. Arrival order is data:
-every row carries a sequence ``(source, batch, position)`` and each merged column is
-taken from the right row by a struct ``max``/``min`` whose first field is that sequence.
-That keeps all columns of one side from a single row, makes identical copies harmless
-(same sequence, same values) and makes the merge associative, so applying batches one
+every price row carries one sequence number, and each merged column is the value at the
+largest or smallest number of its key. All columns of one side therefore come from a single
+row, identical copies are harmless (same number, same values) and the merge is associative, so applying batches one
 at a time (see ``tidemark.streaming``) gives the same table as one merge of everything.
 
-Both aggregates are declarative, so Spark combines map-side before the shuffle: a hot
+Numbers, dates and times fit a hash aggregate, so Spark combines map-side without sorting: a hot
 key (an intraday crypto pair polled by every worker) collapses to one partial row per
 map task instead of being shipped whole to one reducer.
 """
@@ -43,18 +42,13 @@ RAW_MACRO_COLUMNS = ["date", "series_id", "metric_name", "value", "extracted_at"
 
 _DOUBLE_PRICE_COLUMNS = ["open", "high", "low", "close"]
 
-# Source ranks of the price sequence: the stored table comes before any landed file.
-STORED_SOURCE = 0
-LANDED_SOURCE = 1
+SEQUENCE = "decimal(38,0)"
 
 
-def _sequence(source: int, batch, position) -> F.Column:
-    """Arrival sequence; ``batch`` and ``position`` may be literals or columns."""
-    return F.struct(
-        F.lit(source).alias("source"),
-        F.lit(batch).cast("long").alias("batch"),
-        F.lit(position).cast("long").alias("position"),
-    )
+def _landed_sequence() -> F.Column:
+    """Arrival number of a landed row: by file, then by position; stored rows have 0."""
+    file = F.col("batch_id").cast("decimal(20,0)") + 1
+    return (file * F.lit(1 << 32).cast("decimal(10,0)") + F.col("row_no")).cast(SEQUENCE)
 
 
 def stored_price_events(stored: DataFrame) -> DataFrame:
@@ -65,7 +59,7 @@ def stored_price_events(stored: DataFrame) -> DataFrame:
     return stored.select(
         "date",
         "ticker",
-        _sequence(STORED_SOURCE, 0, 0).alias("seq"),
+        F.lit(0).cast(SEQUENCE).alias("seq"),
         *[nan_to_null(c).alias(c) for c in _DOUBLE_PRICE_COLUMNS],
         "volume",
         nan_to_null("dividends").alias("dividends"),
@@ -83,7 +77,7 @@ def landed_price_events(bars: DataFrame) -> DataFrame:
     return bars.select(
         bar_date("bar_time").alias("date"),
         "ticker",
-        _sequence(LANDED_SOURCE, F.col("batch_id"), F.col("row_no")).alias("seq"),
+        _landed_sequence().alias("seq"),
         *[nan_to_null(c).alias(c) for c in _DOUBLE_PRICE_COLUMNS],
         "volume",
         F.coalesce(nan_to_null("dividends"), F.lit(0.0)).alias("dividends"),
@@ -102,26 +96,20 @@ def merge_price_events(events: DataFrame, keep_sequence: bool = False) -> DataFr
     can be merged again incrementally.
     """
     if "updates" in events.columns:
-        last_candidate = F.when(F.col("updates"), F.struct("seq", *PRICE_UPDATED_COLUMNS))
-        first_candidate = F.when(F.col("inserts"), F.struct("seq", *PRICE_INSERT_ONLY_COLUMNS))
+        last, first = F.when(F.col("updates"), F.col("seq")), F.when(F.col("inserts"), F.col("seq"))
     else:
-        last_candidate = F.struct("seq", *PRICE_UPDATED_COLUMNS)
-        first_candidate = F.struct("seq", *PRICE_INSERT_ONLY_COLUMNS)
+        last = first = F.col("seq")
     merged = (
         events.where(F.col("date").isNotNull() & F.col("ticker").isNotNull())
         .groupBy(*PRICE_KEY)
-        .agg(F.max(last_candidate).alias("last"), F.min(first_candidate).alias("first"))
+        .agg(
+            *[F.max_by(c, last).alias(c) for c in PRICE_UPDATED_COLUMNS],
+            *[F.min_by(c, first).alias(c) for c in PRICE_INSERT_ONLY_COLUMNS],
+            F.max(last).alias("last_seq"),
+            F.min(first).alias("first_seq"),
+        )
     )
-    cols = [
-        F.col("date"),
-        F.col("ticker"),
-        *[F.col(f"last.{c}").alias(c) for c in ["open", "high", "low", "close", "volume"]],
-        *[F.col(f"first.{c}").alias(c) for c in PRICE_INSERT_ONLY_COLUMNS],
-        F.col("last.extracted_at").alias("extracted_at"),
-    ]
-    if keep_sequence:
-        cols += [F.col("last.seq").alias("last_seq"), F.col("first.seq").alias("first_seq")]
-    return merged.select(*cols)
+    return merged.select(*RAW_PRICE_COLUMNS, *(["last_seq", "first_seq"] if keep_sequence else []))
 
 
 def with_roles(events: DataFrame) -> DataFrame:

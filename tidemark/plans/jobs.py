@@ -9,12 +9,17 @@ the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import bar_date, normalize_ticker
 from tidemark.operators import quality as q
 from tidemark.operators.anomalies import anomaly_digest as _digest
 from tidemark.operators.anomalies import price_anomalies as _anomalies
+from tidemark.operators.anomalies import send_digest
 from tidemark.operators.asof import asof_series
 from tidemark.operators.collisions import ticker_key_collisions as _collisions
 from tidemark.operators.completeness import load_completeness as _completeness
@@ -28,7 +33,7 @@ from tidemark.plans import marts as _marts
 from tidemark.plans import models as m
 from tidemark.plans import refresh as _refresh
 from tidemark.plans import suites
-from tidemark.plans.workspace import new_run_folder
+from tidemark.plans.workspace import new_run_folder, stored
 from tidemark.sources import landing as _landing
 from tidemark.sources import macro as _macro
 from tidemark.sources import prices as _prices
@@ -69,17 +74,51 @@ def land_macro_payloads(spark: SparkSession, root: str) -> DataFrame:
     _macro.land_macro_payloads(
         t.macro_payloads, t.macro_catalog, f"{run}/landing/macro", f"{run}/quarantine/macro"
     )
-    return _macro.macro_bundle(t.macro_payloads, t.macro_catalog)
+    return _macro.read_landed_macro(spark, f"{run}/landing/macro").select(*_macro.OBSERVATION_COLUMNS)
 
 
 def load_raw_prices(spark: SparkSession, root: str) -> DataFrame:
-    """The raw price table after upserting every landed bar into the stored table."""
-    return m.raw_prices(_tables(spark, root)).select(*RAW_PRICE_COLUMNS)
+    """Write the raw price table, every landed bar upserted into the stored one, as a new version.
+
+    Rows without a date or ticker have no key; they are written beside it instead of merged.
+    """
+    t = _tables(spark, root)
+    unkeyed = t.vendor_bars.where(bar_date("bar_time").isNull() | F.col("ticker").isNull())
+    unkeyed.write.parquet(f"{new_run_folder(spark, 'load_raw_prices')}/unkeyed")
+    return stored(m.raw_prices(t).select(*RAW_PRICE_COLUMNS), "load_raw_prices")
 
 
 def load_raw_macro(spark: SparkSession, root: str) -> DataFrame:
-    """The raw macro table after upserting every accepted observation."""
-    return m.raw_macro(_tables(spark, root)).select(*RAW_MACRO_COLUMNS)
+    """Write the raw macro table, every accepted observation upserted, as a new version.
+
+    Observations without a date are written beside it instead of merged.
+    """
+    t = _tables(spark, root)
+    unkeyed = m.accepted_observations(t).where(F.col("date").isNull())
+    unkeyed.write.parquet(f"{new_run_folder(spark, 'load_raw_macro')}/unkeyed")
+    return stored(m.raw_macro(t).select(*RAW_MACRO_COLUMNS), "load_raw_macro")
+
+
+def landed_prices(spark: SparkSession, root: str, ingest_date: str | None = None, ticker: str | None = None) -> DataFrame:
+    """Land the vendor files and read bars back: all, or one run date's or ticker's (exactly as spelled)."""
+    run = new_run_folder(spark, "landed_prices")
+    _landing.land_price_files(_tables(spark, root).vendor_bars, f"{run}/landing", f"{run}/quarantine")
+    found = _landing.read_landed_prices(spark, f"{run}/landing", ingest_date and [ingest_date], ticker and [ticker])
+    if found.isEmpty():
+        raise _landing.EmptyLandingError(f"nothing landed for run date {ingest_date}, ticker {ticker}")
+    return found
+
+
+def price_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landed price files that fail the bar gate, as recorded by run date."""
+    bars, path = _tables(spark, root).vendor_bars, f"{new_run_folder(spark, 'price_quarantine')}/quarantine"
+    _landing.replace_run_dates(_landing.rejected_files(bars), bars, path, "ingest_date")
+    return _landing.read_price_quarantine(spark, path)
+
+
+def macro_quarantine_run_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Run dates whose macro fetches were all rejected, with their number and reasons."""
+    return _macro.failed_run_dates(m.macro_fetches(_tables(spark, root)))
 
 
 def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -101,10 +140,13 @@ def ohlcv_gate(spark: SparkSession, root: str) -> DataFrame:
 # -- Price views ---------------------------------------------------------------------
 
 
-def price_history(spark: SparkSession, root: str) -> DataFrame:
-    """One ticker's bars over the default period (1mo) ending at the latest run date."""
+def price_history(
+    spark: SparkSession, root: str, ticker: str | None = None, period: str = "1mo", as_of: str | None = None
+) -> DataFrame:
+    """One ticker's bars over a period ending at ``as_of``, by default the latest run date."""
     t = _tables(spark, root)
-    return _prices.price_history(m.raw_prices(t), _default_ticker(t), as_of=t.latest_run_date())
+    end = dt.date.fromisoformat(as_of) if as_of else t.latest_run_date()
+    return _prices.price_history(m.raw_prices(t), ticker or _default_ticker(t), period, as_of=end)
 
 
 def price_history_bulk(spark: SparkSession, root: str) -> DataFrame:
@@ -131,10 +173,12 @@ def dividend_history(spark: SparkSession, root: str) -> DataFrame:
     return _prices.dividend_history(m.raw_prices(_tables(spark, root)))
 
 
-def macro_series(spark: SparkSession, root: str) -> DataFrame:
-    """One series' observations from its latest accepted fetch since 2020-01-01."""
+def macro_series(
+    spark: SparkSession, root: str, series: str | None = None, start: str = "2020-01-01", end: str | None = None
+) -> DataFrame:
+    """One series' observations from its latest accepted fetch, within inclusive dates."""
     t = _tables(spark, root)
-    return _macro.macro_series(t.macro_payloads, t.macro_catalog, _default_series(t))
+    return _macro.macro_series(t.macro_payloads, t.macro_catalog, series or _default_series(t), start, end)
 
 
 def ticker_key_collisions(spark: SparkSession, root: str) -> DataFrame:
@@ -156,11 +200,18 @@ def price_anomalies_history(spark: SparkSession, root: str) -> DataFrame:
     return _anomalies(m.raw_prices(_tables(spark, root)), lookback_days=None)
 
 
-def anomaly_digest(spark: SparkSession, root: str) -> DataFrame:
-    """The alert message of the latest run's anomalies (no row when there are none)."""
+def anomaly_digest(spark: SparkSession, root: str, sink: Callable[[str], object] | None = None) -> DataFrame:
+    """The alert message of the latest run's anomalies (no row when there are none).
+
+    The message, if any, is handed to ``sink``.
+    """
     t = _tables(spark, root)
     as_of = t.latest_run_date()
-    return _digest(_anomalies(m.raw_prices(t), as_of), as_of)
+    digest = _digest(_anomalies(m.raw_prices(t), as_of), as_of)
+    if sink is not None:
+        digest = stored(digest, "anomaly_digest")
+        send_digest(digest, sink)
+    return digest
 
 
 # -- Staging and marts ---------------------------------------------------------------
@@ -186,14 +237,19 @@ def rolling_correlation(spark: SparkSession, root: str) -> DataFrame:
     return m.fct_correlations(_tables(spark, root))
 
 
-def correlation_vs_benchmark(spark: SparkSession, root: str) -> DataFrame:
-    """Rolling correlation of every ticker with the benchmark pair ZNC-USD.
+def correlation_vs_benchmark(spark: SparkSession, root: str, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """Rolling correlation of every ticker with one benchmark ticker; both legs read the same stored returns."""
+    return _vs_benchmark(stored(m.fct_daily_returns(_tables(spark, root)), "returns"), benchmark)
 
-    Returns are computed once and checkpointed, so the size check of the broadcast
-    benchmark side and the join both read the checkpoint instead of recomputing them.
-    """
-    returns = m.fct_daily_returns(_tables(spark, root)).checkpoint()
-    return _vs_benchmark(returns, DEFAULT_BENCHMARK)
+
+def rolling_correlation_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling correlation of the pairs in ``pair_list``, whichever way round they were entered."""
+    t = _tables(spark, root)
+    legs = spark.read.parquet(f"{root}/pair_list.parquet").select(
+        normalize_ticker("first_leg").alias("one"), normalize_ticker("second_leg").alias("two")
+    )
+    pairs = legs.where("one <> two").select(F.least("one", "two").alias("ticker_a"), F.greatest("one", "two").alias("ticker_b"))
+    return rolling_correlation_of(stored(m.fct_daily_returns(t), "returns"), pairs=pairs)
 
 
 def macro_overlay(spark: SparkSession, root: str) -> DataFrame:
@@ -214,10 +270,15 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
     return _marts.row_counts(models)
 
 
-def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The whole daily run; returns the combined quality report."""
+def daily_refresh(
+    spark: SparkSession, root: str, block: bool = False, sink: Callable[[str], object] | None = None
+) -> DataFrame:
+    """The whole daily run; returns the combined quality report.
+
+    With ``block`` a failed suite raises once all reports are written; alerts go to ``sink``.
+    """
     t = _tables(spark, root)
-    return _refresh.daily_refresh(t, new_run_folder(spark, "daily_refresh"))
+    return _refresh.daily_refresh(t, new_run_folder(spark, "daily_refresh"), block=block, alert_sink=sink)
 
 
 # -- Quality -------------------------------------------------------------------------
@@ -247,9 +308,12 @@ def _suite_reports(t: MarketTables) -> DataFrame:
     )
 
 
-def validation_summary(spark: SparkSession, root: str) -> DataFrame:
-    """One verdict per suite with the failed checks listed."""
-    return q.validation_summary(_suite_reports(_tables(spark, root)))
+def validation_summary(spark: SparkSession, root: str, block: bool = False) -> DataFrame:
+    """One verdict per suite with the failed checks listed; with ``block`` a failed suite raises."""
+    summary = q.validation_summary(_suite_reports(_tables(spark, root)))
+    if block:
+        q.raise_on_failure(summary)
+    return summary
 
 
 def validate_model_contracts(spark: SparkSession, root: str) -> DataFrame:

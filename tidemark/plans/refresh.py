@@ -12,8 +12,8 @@ Steps, each writing under one run folder:
 7. run the returns and volatility suites and the 43 model tests.
 
 Raw checks do not stop the marts; with ``block=True`` a failed suite raises after all
-reports are written. Scheduling and retries belong to the caller: every step
-overwrites only its own outputs, so a rerun of the same run folder is safe.
+reports are written. Scheduling and retries belong to the caller: a
+rerun in the same folder writes new raw versions and replaces its reports and marts.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from tidemark.operators.merge import upsert_macro, upsert_prices
 from tidemark.plans import suites
 from tidemark.plans.marts import build_marts
 from tidemark.sources.landing import land_price_files
-from tidemark.sources.macro import land_macro_payloads
+from tidemark.sources.macro import land_macro_payloads, read_landed_macro
 from tidemark.sources.tables import MarketTables
 
 
@@ -57,11 +57,11 @@ def daily_refresh(
     load_completeness(bars, t.watchlist).write.mode("overwrite").parquet(f"{out_dir}/checks/load_completeness")
 
     # 4. Upsert the raw tables as new versions.
-    upsert_prices(t.price_store, bars).write.mode("errorifexists").parquet(f"{out_dir}/raw/raw_prices")
-    raw_prices = spark.read.parquet(f"{out_dir}/raw/raw_prices")
-    landed_macro = spark.read.parquet(f"{out_dir}/landing/macro")
-    upsert_macro(landed_macro).write.mode("errorifexists").parquet(f"{out_dir}/raw/raw_macro")
-    raw_macro = spark.read.parquet(f"{out_dir}/raw/raw_macro")
+    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    upsert_prices(t.price_store, bars).write.parquet(f"{out_dir}/raw/{version}/raw_prices")
+    raw_prices = spark.read.parquet(f"{out_dir}/raw/{version}/raw_prices")
+    upsert_macro(read_landed_macro(spark, f"{out_dir}/landing/macro")).write.parquet(f"{out_dir}/raw/{version}/raw_macro")
+    raw_macro = spark.read.parquet(f"{out_dir}/raw/{version}/raw_macro")
 
     # 5. Raw checks, anomalies and the alert digest.
     tickers = t.watchlist.select("ticker")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class WorkspaceError(RuntimeError):
@@ -34,3 +34,10 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used: ``{shared}/tidemark/{job}/{utc-stamp}-{random}``."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_folder(spark)}/tidemark/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """Write ``frame`` as a new version in a folder no earlier run used, and read it back."""
+    folder = new_run_folder(frame.sparkSession, job)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -22,8 +22,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.plans.workspace import stored
+from tidemark.sources.landing import current_rows, replace_run_dates
 from tidemark.functions.columns import DECIMAL_TEXT_PATTERN, MISSING_VALUE_MARKER
-from tidemark.functions.sizing import broadcast_if_small
 from tidemark.schemas import MACRO_RESPONSE
 
 UNKNOWN_SERIES = "unknown_series"
@@ -33,6 +34,11 @@ INVALID_VALUE = "invalid_value"
 
 DEFAULT_OBSERVATION_START = dt.date(2020, 1, 1)
 
+LANDED_OBSERVATIONS = (
+    "fetch_id long, position int, run_date date, date date, series_id string, metric_name string, value double, "
+    "extracted_at timestamp_ntz"
+)
+FAILED_RUN_DATES = "run_date date, fetch_count long, reasons array<string>"
 OBSERVATION_COLUMNS = ["fetch_id", "date", "series_id", "metric_name", "value", "extracted_at"]
 
 
@@ -50,7 +56,7 @@ def parse_fetches(payloads: DataFrame, catalog: DataFrame, distinct: bool = True
     sequence and values.
     """
     fetches = payloads.dropDuplicates(["fetch_id"]) if distinct else payloads
-    names = broadcast_if_small(
+    names = (
         catalog.select(F.col("series_id").alias("_catalog_id"), "metric_name")
     )
     parsed = fetches.join(names, fetches["series_id"] == names["_catalog_id"], "left").select(
@@ -60,7 +66,8 @@ def parse_fetches(payloads: DataFrame, catalog: DataFrame, distinct: bool = True
         "fetched_at",
         "metric_name",
         F.col("_catalog_id").isNotNull().alias("_known"),
-        F.from_json("payload", MACRO_RESPONSE).getField("observations").alias("observations"),
+        # A generator is evaluated once; a plain column would be parsed again by each filter on it.
+        F.explode(F.array(F.from_json("payload", MACRO_RESPONSE).getField("observations"))).alias("observations"),
     )
     bad_value = F.exists(
         "observations",
@@ -126,12 +133,16 @@ def rejected_fetches(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def failed_run_dates(fetches: DataFrame) -> DataFrame:
-    """Run dates on which every fetch was rejected."""
+    """Run dates on which every fetch was rejected: run_date, fetch_count, reasons."""
     return (
         fetches.groupBy("run_date")
-        .agg(F.count_if("accepted").alias("accepted_fetches"))
+        .agg(
+            F.count_if("accepted").alias("accepted_fetches"),
+            F.count(F.lit(1)).alias("fetch_count"),
+            F.array_sort(F.collect_set("reason")).alias("reasons"),
+        )
         .where(F.col("accepted_fetches") == 0)
-        .select("run_date")
+        .select("run_date", "fetch_count", "reasons")
     )
 
 
@@ -144,12 +155,13 @@ def land_macro_payloads(
 ) -> DataFrame:
     """Quarantine rejected fetches and land accepted observations by run date.
 
-    A run date whose fetches are all rejected fails: it lands nothing and is recorded
-    under ``{quarantine_path}/failed_run_dates``; with ``strict`` the job raises
-    ``MacroFetchError`` naming those dates before writing anything. Returns the failed
-    run dates.
+    Payloads are parsed once and kept with the other files of the job. All run dates in
+    ``payloads`` are replaced, in the landing and in the quarantine. A run date whose fetches
+    are all rejected fails: it lands nothing and is recorded under
+    ``{quarantine_path}/failed_run_dates``; with ``strict`` the job raises ``MacroFetchError``
+    naming those dates before landing anything. Returns the failed run dates.
     """
-    fetches = parse_fetches(payloads, catalog)
+    fetches = stored(parse_fetches(payloads, catalog), "macro-fetches")
     failed = failed_run_dates(fetches)
     if strict:
         dates = sorted(r["run_date"] for r in failed.collect())
@@ -161,23 +173,23 @@ def land_macro_payloads(
     if landed.isEmpty():
         raise MacroFetchError("refusing to land an empty macro bundle")
     rejected = fetches.where(~F.col("accepted")).select("fetch_id", "series_id", "reason", "run_date")
-    (
-        rejected.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(f"{quarantine_path}/fetches")
-    )
-    failed.write.mode("overwrite").parquet(f"{quarantine_path}/failed_run_dates")
-    (
-        landed.hint("rebalance", "run_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(landing_path)
-    )
+    replace_run_dates(rejected, fetches, f"{quarantine_path}/fetches", "run_date")
+    replace_run_dates(failed, fetches, f"{quarantine_path}/failed_run_dates", "run_date")
+    replace_run_dates(landed.hint("rebalance", "run_date"), fetches, landing_path, "run_date")
     return failed
 
 
+def read_landed_macro(spark, path: str) -> DataFrame:
+    """Landed observations of each run date's latest load."""
+    return current_rows(spark, path, LANDED_OBSERVATIONS, "run_date")
+
+
+def read_failed_run_dates(spark, quarantine_path: str) -> DataFrame:
+    """Run dates on record as failed: run_date, fetch_count, reasons."""
+    found = current_rows(spark, f"{quarantine_path}/failed_run_dates", FAILED_RUN_DATES, "run_date")
+    return found.select("run_date", "fetch_count", "reasons")
+
+
 def latest_accepted_fetch(fetches: DataFrame, series_id: str) -> DataFrame:
     """The accepted fetch of ``series_id`` with the largest fetch_id (one row or none)."""
     accepted = fetches.where((F.col("series_id") == series_id) & F.col("accepted"))

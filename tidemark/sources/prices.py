@@ -19,7 +19,6 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.sizing import broadcast_if_small
 from tidemark.operators.gate import bar_violations, gate_aggregates
 from tidemark.operators.merge import RAW_PRICE_COLUMNS
 
@@ -81,7 +80,7 @@ def price_history(
 
 
 def _bulk_selection(raw_prices: DataFrame, tickers: DataFrame, period: str, as_of) -> DataFrame:
-    wanted = broadcast_if_small(tickers.select("ticker").distinct())
+    wanted = (tickers.select("ticker").distinct())
     rows = select_period(raw_prices.join(wanted, "ticker", "left_semi"), period, as_of)
     # The verdict is a window over the ticker partitioning the period selection already
     # uses, so no second shuffle is needed to attach it.

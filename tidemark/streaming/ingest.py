@@ -16,7 +16,10 @@ batch upsert of everything. A micro-batch therefore writes only its own delta, w
 proportional to the batch rather than to the table; a replayed micro-batch rewrites the
 same delta, and replaying a file changes nothing. Reading merges base and deltas in one
 aggregation; ``compact_*`` folds them into a new base folder. The table as of epoch
-``e`` is the base plus the deltas up to ``e``, each written atomically by its micro-batch.
+``e`` is the base plus the deltas up to ``e``.
+
+A write counts only once it is marked as complete under ``{table}/complete``: a base whose
+write was interrupted is written again, and readers never see part of a delta.
 
 No watermark is used: an old date may be revised at any time, so nothing is ever
 dropped as late.
@@ -45,6 +48,8 @@ from tidemark.schemas import MACRO_PAYLOADS, VENDOR_BARS
 from tidemark.sources.macro import fetch_observations, parse_fetches
 
 DEFAULT_MAX_FILES_PER_TRIGGER = 64
+#: Stands for the base where epochs are marked as complete.
+BASE = -1
 
 _MACRO_STATE = (
     "date date, series_id string, metric_name string, value double, extracted_at timestamp_ntz, "
@@ -60,12 +65,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _complete(spark: SparkSession, table_dir: str, epoch: int) -> bool:
+    """Whether a base (epoch -1) or a delta was written to its end."""
+    mark = f"{table_dir}/complete/epoch={epoch}"
+    return _exists(spark, mark) and not spark.read.parquet(mark).isEmpty()
+
+
+def _write_marked(state: DataFrame, table_dir: str, path: str, epoch: int, mode: str = "overwrite") -> None:
+    """Write a base or delta, then the mark that makes it count."""
+    state.write.mode(mode).parquet(path)
+    mark = state.sparkSession.range(1).coalesce(1)
+    mark.write.mode("overwrite").parquet(f"{table_dir}/complete/epoch={epoch}")
+
+
 def _stored_state(spark: SparkSession, table_dir: str, up_to_epoch: int | None) -> DataFrame:
-    """Base and deltas (up to an epoch, if given) as one sequence-carrying state."""
+    """Base and complete deltas (up to an epoch, if given) as one sequence-carrying state."""
     state = spark.read.parquet(f"{table_dir}/base")
     deltas_path = f"{table_dir}/deltas"
     if _exists(spark, deltas_path):
-        deltas = spark.read.parquet(deltas_path)
+        marks = spark.read.parquet(f"{table_dir}/complete").select(F.col("epoch").cast("int").alias("epoch")).distinct()
+        deltas = spark.read.schema(f"{state.schema.toDDL()}, epoch int").parquet(deltas_path).join(marks, "epoch", "left_semi")
         if up_to_epoch is not None:
             deltas = deltas.where(F.col("epoch") <= up_to_epoch)
         state = state.unionByName(deltas.drop("epoch"))
@@ -81,7 +100,9 @@ def _run_stream(
     """Drive ``source`` to completion (available-now trigger), one delta per micro-batch."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        delta_of(batch, epoch_id).write.mode("overwrite").parquet(f"{table_dir}/deltas/epoch={epoch_id}")
+        if _complete(batch.sparkSession, table_dir, epoch_id):  # replayed after its delta was written
+            return
+        _write_marked(delta_of(batch, epoch_id), table_dir, f"{table_dir}/deltas/epoch={epoch_id}", epoch_id)
 
     query = (
         source.writeStream.foreachBatch(apply)
@@ -106,7 +127,7 @@ def read_price_table(spark: SparkSession, table_dir: str, up_to_epoch: int | Non
 def compact_price_table(spark: SparkSession, table_dir: str, out_dir: str) -> None:
     """Fold base and deltas into a new base at ``out_dir`` (never over the folder read)."""
     events = price_state_events(_stored_state(spark, table_dir, None))
-    merge_price_events(events, keep_sequence=True).write.mode("errorifexists").parquet(f"{out_dir}/base")
+    _write_marked(merge_price_events(events, keep_sequence=True), out_dir, f"{out_dir}/base", BASE, "errorifexists")
 
 
 def stream_price_files(
@@ -122,10 +143,8 @@ def stream_price_files(
     ``stored`` is the raw table before any landed file; it becomes the base the first
     time the stream runs against ``table_dir``. Returns the table after every file.
     """
-    if not _exists(spark, f"{table_dir}/base"):
-        merge_price_events(stored_price_events(stored), keep_sequence=True).write.mode("overwrite").parquet(
-            f"{table_dir}/base"
-        )
+    if not _complete(spark, table_dir, BASE):
+        _write_marked(merge_price_events(stored_price_events(stored), keep_sequence=True), table_dir, f"{table_dir}/base", BASE)
 
     def delta_of(batch: DataFrame, _epoch: int) -> DataFrame:
         return merge_price_events(with_roles(landed_price_events(batch)), keep_sequence=True)
@@ -155,7 +174,7 @@ def read_macro_table(spark: SparkSession, table_dir: str, up_to_epoch: int | Non
 def compact_macro_table(spark: SparkSession, table_dir: str, out_dir: str) -> None:
     """Fold base and deltas into a new base at ``out_dir`` (never over the folder read)."""
     events = _macro_state_events(_stored_state(spark, table_dir, None))
-    merge_macro_events(events, keep_sequence=True).write.mode("errorifexists").parquet(f"{out_dir}/base")
+    _write_marked(merge_macro_events(events, keep_sequence=True), out_dir, f"{out_dir}/base", BASE, "errorifexists")
 
 
 def stream_macro_fetches(
@@ -174,8 +193,8 @@ def stream_macro_fetches(
     (last fetch and payload position win), as its delta. Returns the table after every
     fetch.
     """
-    if not _exists(spark, f"{table_dir}/base"):
-        spark.createDataFrame([], _MACRO_STATE).write.mode("overwrite").parquet(f"{table_dir}/base")
+    if not _complete(spark, table_dir, BASE):
+        _write_marked(spark.createDataFrame([], _MACRO_STATE), table_dir, f"{table_dir}/base", BASE)
 
     def delta_of(batch: DataFrame, epoch: int) -> DataFrame:
         fetches = parse_fetches(batch, catalog)
