@@ -61,21 +61,26 @@ def ask(shard: str, kind: int, keys: np.ndarray, counts: np.ndarray, blocks: int
             yield shard, kind, block, packed(steps), packed(counts[a:b].astype("<u4"))
 
 
-def answer(asked: DataFrame) -> DataFrame:
+def answer(asked: DataFrame, mark_first: bool = False) -> DataFrame:
     """Corpus-wide totals for every block, aligned with the keys that were sent.
 
     ``distinct`` and ``total`` sum over all rows to the corpus's distinct keys with a count
-    and to all its counts, for each kind.
+    and to all its counts, for each kind. With ``mark_first`` totals are doubled, plus one
+    for the single shard that is first to send a key.
     """
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("shard")
         keys = [np.cumsum(unpacked(k), dtype="uint64") for k in group["keys"]]
         counts = np.concatenate([unpacked(c) for c in group["counts"]])
-        found, place = np.unique(np.concatenate(keys), return_inverse=True)
+        found, sender, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         totals = np.bincount(place, counts, len(found)).astype("<u8")
+        replies = totals[place]
+        if mark_first:
+            replies *= np.uint64(2)
+            replies[sender] += np.uint64(1)
         ends = np.cumsum([len(k) for k in keys])[:-1]
-        out = group[["shard", "kind", "block"]].assign(totals=[packed(t) for t in np.split(totals[place], ends)], distinct=0, total=0)
+        out = group[["shard", "kind", "block"]].assign(totals=[packed(t) for t in np.split(replies, ends)], distinct=0, total=0)
         out.iloc[0, 4:] = [int((totals > 0).sum()), int(totals.sum())]
         return out
 

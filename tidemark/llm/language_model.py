@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import stored, texts
 from tidemark.llm.exchange import ASKED, answer, answers, ask, block_count, mixed, packed, unpacked
 
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 2_500_000
 WORDS, BIGRAMS = 0, 1
 #: Ends every text, and is the state before its first word. No word holds a space.
 END = b" "

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language_model, neighbours, packing, pages, pii, quality, simhash, token_counts
+from tidemark.llm import decontaminate, language_model, neighbours, packing, pages, pii, quality, repeats, simhash, token_counts
 from tidemark.llm.common import table
 from tidemark.llm.tokens import default_tokenizer
 
@@ -63,3 +63,8 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return pages.main_text(table(spark, root, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without byte strings of 400 that occur elsewhere too."""
+    return repeats.remove_repeats(table(spark, root, "documents"), length=400, keep_text=False).drop("kept")
