@@ -55,6 +55,7 @@ class Counter(dict):
         self.pieces = regex.compile(SPLIT).findall
         self.space = regex.compile(r"\s").match
         self.stays: dict[tuple[bytes, bytes], bool] = {}
+        self.words: dict[str, int] = {}
 
     def merged(self, word: bytes) -> list[bytes]:
         """Plain byte-pair merging, lowest rank first."""
@@ -78,10 +79,16 @@ class Counter(dict):
     def prefixes(self, piece: bytes) -> list[int]:
         """Token counts at bytes 0 to n of one piece, in which merges are free."""
         last, count = [b""], [0]
+        ranks, stays = self.ranks, self.stays
         for end in range(1, len(piece) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = piece[start:end]
-                if token in self.ranks and (not start or self.follows(last[start], token)):
+                if token not in ranks:
+                    continue
+                fits = not start or stays.get((last[start], token))
+                if fits is None:
+                    fits = self.follows(last[start], token)
+                if fits:
                     last.append(token)
                     count.append(count[start] + 1)
                     break
@@ -90,8 +97,16 @@ class Counter(dict):
     def __missing__(self, chunk: str) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        pieces = [p.encode() for p in self.pieces(chunk)]
-        found = self[chunk] = sum(1 if p in self.ranks else self.prefixes(p)[-1] for p in pieces)
+        found = self[chunk] = sum(map(self.count, self.pieces(chunk)))
+        return found
+
+    def count(self, piece: str) -> int:
+        """Tokens of one piece; chunks that differ in punctuation share their words."""
+        if (found := self.words.get(piece)) is None:
+            if len(self.words) >= REMEMBERED:
+                self.words.clear()
+            data = piece.encode()
+            found = self.words[piece] = 1 if data in self.ranks else self.prefixes(data)[-1]
         return found
 
     def table(self, text: str) -> list[int]:
