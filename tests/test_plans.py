@@ -19,6 +19,7 @@ JOBS = [
     "correlation_vs_benchmark", "macro_overlay", "asof_join", "price_anomalies",
     "price_anomalies_history", "ticker_key_collisions", "validate_raw_prices", "validate_returns",
     "validate_volatility", "check_unique", "price_history_bulk", "dividend_history",
+    "run_report", "price_revisions", "macro_vintages", "monthly_performance",
 ]
 
 

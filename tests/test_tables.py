@@ -12,6 +12,10 @@ KEYS = {
     "land_price_files": ["batch_id", "row_no"],
     "land_macro_payloads": ["fetch_id", "date"],
     "ticker_key_collisions": ["date", "ticker"],
+    "run_report": ["run_date"],
+    "price_revisions": ["date", "ticker"],
+    "macro_vintages": ["series_id", "date", "version"],
+    "monthly_performance": ["month", "ticker"],
     "validate_raw_prices": ["check", "column"],
     "validate_model_contracts": ["model", "test", "column"],
 }
@@ -25,6 +29,7 @@ JOBS = [
     "validate_returns", "validate_volatility", "validation_summary", "validate_model_contracts",
     "check_not_null", "check_in_set", "check_between", "check_unexpected_rows", "check_unique",
     "check_row_count", "price_history_bulk_rejects", "macro_fetch_verdicts",
+    "run_report", "price_revisions", "macro_vintages", "monthly_performance",
 ]
 
 

@@ -24,8 +24,12 @@ from tidemark.operators.asof import asof_series
 from tidemark.operators.collisions import ticker_key_collisions as _collisions
 from tidemark.operators.completeness import load_completeness as _completeness
 from tidemark.operators.gate import ohlcv_gate as _gate
+from tidemark.operators.history import macro_vintages as _vintages
+from tidemark.operators.history import price_revisions as _revisions
 from tidemark.operators.merge import RAW_MACRO_COLUMNS, RAW_PRICE_COLUMNS
 from tidemark.operators.asof import macro_overlay as macro_overlay_of
+from tidemark.operators.performance import monthly_performance as _monthly
+from tidemark.operators.report import run_report as _report
 from tidemark.operators.rolling import correlation_vs_benchmark as _vs_benchmark
 from tidemark.operators.rolling import rolling_correlation as rolling_correlation_of
 from tidemark.operators.rolling import rolling_volatility as rolling_volatility_of
@@ -137,6 +141,25 @@ def ohlcv_gate(spark: SparkSession, root: str) -> DataFrame:
     return _gate(_tables(spark, root).vendor_bars)
 
 
+def run_report(spark: SparkSession, root: str) -> DataFrame:
+    """What every daily run landed, rejected and missed, and whether its loads succeeded."""
+    t = _tables(spark, root)
+    verdicts = m.macro_fetches(t).select("fetch_id", "run_date", "accepted")
+    return _report(t.vendor_bars, t.watchlist, stored(verdicts, "run_report"))
+
+
+def price_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Closes the vendor restated after first delivery: how often, from what and to what."""
+    t = _tables(spark, root)
+    return _revisions(t.price_store, t.vendor_bars)
+
+
+def macro_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every macro observation and when it was known, for analysis without hindsight."""
+    t = _tables(spark, root)
+    return _vintages(_macro.fetch_observations(_macro.parse_fetches(t.macro_payloads, t.macro_catalog, distinct=False)))
+
+
 # -- Price views ---------------------------------------------------------------------
 
 
@@ -229,6 +252,11 @@ def daily_returns(spark: SparkSession, root: str) -> DataFrame:
     return m.fct_daily_returns(_tables(spark, root))
 
 
+def monthly_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's monthly return and its decline from the highest close so far."""
+    return _monthly(m.stg_prices(_tables(spark, root)))
+
+
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
     return m.fct_volatility(_tables(spark, root))
 

@@ -631,6 +631,116 @@ UNION ALL SELECT 'fct_macro_overlay', CAST(count(*) AS BIGINT) FROM fct_macro_ov
 )
 
 
+RUN_REPORT = (
+    "WITH files AS ("
+    + OHLCV_GATE
+    + "),\n"
+    + MACRO_OBSERVATIONS_CTE
+    + """,
+landed AS (SELECT DISTINCT ingest_date AS run_date, batch_id, ticker FROM vendor_bars),
+runs AS (SELECT run_date FROM landed UNION SELECT run_date FROM macro_payloads),
+counted AS (
+    SELECT run_date,
+        (SELECT count(DISTINCT batch_id) FROM landed l WHERE l.run_date = r.run_date) AS price_files,
+        (SELECT count(DISTINCT batch_id) FROM landed l JOIN files f USING (batch_id)
+         WHERE l.run_date = r.run_date AND NOT f.accepted) AS rejected_price_files,
+        (SELECT count(*) FROM watchlist w WHERE w.active AND w.listed_on <= r.run_date
+         AND (w.delisted_on IS NULL OR w.delisted_on >= r.run_date)
+         AND NOT EXISTS (SELECT 1 FROM landed l WHERE l.run_date = r.run_date AND l.ticker = w.ticker)) AS missing_tickers,
+        (SELECT count(*) FROM gated g WHERE g.run_date = r.run_date) AS macro_fetches,
+        (SELECT count(*) FROM gated g WHERE g.run_date = r.run_date AND g.accepted IS NOT TRUE) AS rejected_macro_fetches
+    FROM runs r
+)
+SELECT *, rejected_price_files = 0 AND missing_tickers = 0 AS prices_ok,
+       macro_fetches > rejected_macro_fetches AS macro_ok
+FROM counted"""
+)
+
+PRICE_REVISIONS = (
+    "WITH "
+    + RAW_PRICES_CTE
+    + """,
+sources AS (
+    SELECT e.*, (SELECT min(ingest_date) FROM vendor_bars b WHERE e.src = 1 AND b.batch_id = e.batch) AS ingest_date
+    FROM price_events e WHERE date IS NOT NULL AND ticker IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY date, ticker, src, batch ORDER BY pos DESC) = 1
+),
+compared AS (
+    SELECT *, row_number() OVER w AS k, lag(close) OVER w AS before
+    FROM sources WINDOW w AS (PARTITION BY date, ticker ORDER BY src, batch)
+)
+SELECT date, ticker, count(*) AS sources,
+       count(*) FILTER (k > 1 AND close IS DISTINCT FROM before) AS revisions,
+       first(close ORDER BY k) AS first_close, last(close ORDER BY k) AS last_close,
+       last(ingest_date ORDER BY k) FILTER (k > 1 AND close IS DISTINCT FROM before) AS last_revised_on
+FROM compared GROUP BY date, ticker HAVING revisions > 0"""
+)
+
+MACRO_VINTAGES = (
+    "WITH "
+    + MACRO_OBSERVATIONS_CTE
+    + """,
+per_fetch AS (
+    SELECT * FROM accepted_observations WHERE date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY series_id, date, fetch_id ORDER BY pos DESC) = 1
+),
+compared AS (
+    SELECT *, lag(value) OVER (PARTITION BY series_id, date ORDER BY fetch_id) AS before FROM per_fetch
+)
+SELECT series_id, date, CAST(row_number() OVER w AS INTEGER) AS version, value, extracted_at AS known_from,
+       lead(extracted_at) OVER w AS known_until
+FROM compared WHERE value IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY series_id, date ORDER BY fetch_id)"""
+)
+
+
+def _percent_change(close: str, since: str) -> str:
+    """Percentage rounded half up to 4 places in integer arithmetic on prices scaled by 10^6."""
+    c, p = f"CAST({close} * 1000000 AS HUGEINT)", f"CAST({since} * 1000000 AS HUGEINT)"
+    units = f"sign({c} - {p}) * ((2 * abs({c} - {p}) * 1000000 + {p}) // (2 * {p}))"
+    return f"CASE WHEN {since} <> 0 THEN CAST(CAST({units} AS DECIMAL(38,0)) * CAST(0.0001 AS DECIMAL(18,4)) AS DECIMAL(28,4)) END"
+
+
+MONTHLY_PERFORMANCE = (
+    "WITH "
+    + STAGED_PRICES_CTE
+    + f""",
+months AS (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS month, ticker, count(DISTINCT date) AS trading_days,
+           last(close ORDER BY date, close, extracted_at) AS close, max(close) AS high
+    FROM stg_prices GROUP BY ALL
+),
+framed AS (
+    SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY month) AS prev_close,
+           max(high) OVER (PARTITION BY ticker ORDER BY month) AS peak
+    FROM months
+)
+SELECT month, ticker, trading_days, close, prev_close,
+       {_percent_change("close", "prev_close")} AS return_pct,
+       {_percent_change("close", "peak")} AS drawdown_pct
+FROM framed"""
+)
+
+PRICE_ALERTS = (
+    "WITH files AS ("
+    + OHLCV_GATE
+    + f"""),
+days AS (
+    SELECT batch_id, ticker, ingest_date, TRY_CAST(substr(bar_time, 1, 10) AS DATE) AS date, {_nn("close")} AS close
+    FROM vendor_bars WHERE batch_id IN (SELECT batch_id FROM files WHERE accepted)
+    QUALIFY row_number() OVER (PARTITION BY batch_id, substr(bar_time, 1, 10) ORDER BY row_no DESC) = 1
+),
+moves AS (
+    SELECT *, lag(close) OVER (PARTITION BY batch_id ORDER BY date) AS prev_close FROM days WHERE date IS NOT NULL
+)
+SELECT upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')) AS ticker, date, batch_id, close, prev_close,
+       CAST(round((close - prev_close) / prev_close * 100, 2) AS DECIMAL(38,2)) AS return_pct
+FROM moves
+WHERE date >= ingest_date - 3 AND abs((close - prev_close) / prev_close) > 0.10
+QUALIFY row_number() OVER (PARTITION BY upper(trim(ticker)), date ORDER BY batch_id) = 1"""
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to the query stating its result."""
     return {
@@ -672,6 +782,11 @@ def reference_sql() -> dict[str, str]:
         "land_price_files": LAND_PRICE_FILES,
         "validate_model_contracts": VALIDATE_MODEL_CONTRACTS,
         "build_marts": BUILD_MARTS,
+        "run_report": RUN_REPORT,
+        "price_revisions": PRICE_REVISIONS,
+        "macro_vintages": MACRO_VINTAGES,
+        "monthly_performance": MONTHLY_PERFORMANCE,
+        "stream_price_alerts": PRICE_ALERTS,
         "stream_raw_prices": LOAD_RAW_PRICES,
         "stream_raw_macro": LOAD_RAW_MACRO,
     }

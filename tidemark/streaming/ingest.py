@@ -57,7 +57,7 @@ _MACRO_STATE = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
@@ -65,15 +65,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _complete(spark: SparkSession, table_dir: str, epoch: int) -> bool:
+def complete(spark: SparkSession, table_dir: str, epoch: int) -> bool:
     """Whether a base (epoch -1) or a delta was written to its end."""
     mark = f"{table_dir}/complete/epoch={epoch}"
-    return _exists(spark, mark) and not spark.read.parquet(mark).isEmpty()
+    return exists(spark, mark) and not spark.read.parquet(mark).isEmpty()
 
 
-def _write_marked(state: DataFrame, table_dir: str, path: str, epoch: int, mode: str = "overwrite") -> None:
-    """Write a base or delta, then the mark that makes it count."""
+def write_marked(
+    state: DataFrame,
+    table_dir: str,
+    path: str,
+    epoch: int,
+    mode: str = "overwrite",
+    deliver: Callable[[int], object] | None = None,
+) -> None:
+    """Write a base or delta, deliver it if asked to, then write the mark that makes it count."""
     state.write.mode(mode).parquet(path)
+    if deliver is not None:
+        deliver(epoch)
     mark = state.sparkSession.range(1).coalesce(1)
     mark.write.mode("overwrite").parquet(f"{table_dir}/complete/epoch={epoch}")
 
@@ -82,7 +91,7 @@ def _stored_state(spark: SparkSession, table_dir: str, up_to_epoch: int | None)
     """Base and complete deltas (up to an epoch, if given) as one sequence-carrying state."""
     state = spark.read.parquet(f"{table_dir}/base")
     deltas_path = f"{table_dir}/deltas"
-    if _exists(spark, deltas_path):
+    if exists(spark, deltas_path):
         marks = spark.read.parquet(f"{table_dir}/complete").select(F.col("epoch").cast("int").alias("epoch")).distinct()
         deltas = spark.read.schema(f"{state.schema.toDDL()}, epoch int").parquet(deltas_path).join(marks, "epoch", "left_semi")
         if up_to_epoch is not None:
@@ -91,18 +100,22 @@ def _stored_state(spark: SparkSession, table_dir: str, up_to_epoch: int | None)
     return state
 
 
-def _run_stream(
+def run_stream(
     source: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
     delta_of: Callable[[DataFrame, int], DataFrame],
+    deliver: Callable[[int], object] | None = None,
 ) -> None:
-    """Drive ``source`` to completion (available-now trigger), one delta per micro-batch."""
+    """Drive ``source`` to completion (available-now trigger), one delta per micro-batch.
+
+    ``deliver`` is called with the epoch of each written delta before that delta counts as complete.
+    """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        if _complete(batch.sparkSession, table_dir, epoch_id):  # replayed after its delta was written
+        if complete(batch.sparkSession, table_dir, epoch_id):  # replayed after its delta was written
             return
-        _write_marked(delta_of(batch, epoch_id), table_dir, f"{table_dir}/deltas/epoch={epoch_id}", epoch_id)
+        write_marked(delta_of(batch, epoch_id), table_dir, f"{table_dir}/deltas/epoch={epoch_id}", epoch_id, deliver=deliver)
 
     query = (
         source.writeStream.foreachBatch(apply)
@@ -127,7 +140,7 @@ def read_price_table(spark: SparkSession, table_dir: str, up_to_epoch: int | Non
 def compact_price_table(spark: SparkSession, table_dir: str, out_dir: str) -> None:
     """Fold base and deltas into a new base at ``out_dir`` (never over the folder read)."""
     events = price_state_events(_stored_state(spark, table_dir, None))
-    _write_marked(merge_price_events(events, keep_sequence=True), out_dir, f"{out_dir}/base", BASE, "errorifexists")
+    write_marked(merge_price_events(events, keep_sequence=True), out_dir, f"{out_dir}/base", BASE, "errorifexists")
 
 
 def stream_price_files(
@@ -143,8 +156,8 @@ def stream_price_files(
     ``stored`` is the raw table before any landed file; it becomes the base the first
     time the stream runs against ``table_dir``. Returns the table after every file.
     """
-    if not _complete(spark, table_dir, BASE):
-        _write_marked(merge_price_events(stored_price_events(stored), keep_sequence=True), table_dir, f"{table_dir}/base", BASE)
+    if not complete(spark, table_dir, BASE):
+        write_marked(merge_price_events(stored_price_events(stored), keep_sequence=True), table_dir, f"{table_dir}/base", BASE)
 
     def delta_of(batch: DataFrame, _epoch: int) -> DataFrame:
         return merge_price_events(with_roles(landed_price_events(batch)), keep_sequence=True)
@@ -154,7 +167,7 @@ def stream_price_files(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing_dir)
     )
-    _run_stream(source, table_dir, checkpoint_dir, delta_of)
+    run_stream(source, table_dir, checkpoint_dir, delta_of)
     return read_price_table(spark, table_dir)
 
 
@@ -174,7 +187,7 @@ def read_macro_table(spark: SparkSession, table_dir: str, up_to_epoch: int | Non
 def compact_macro_table(spark: SparkSession, table_dir: str, out_dir: str) -> None:
     """Fold base and deltas into a new base at ``out_dir`` (never over the folder read)."""
     events = _macro_state_events(_stored_state(spark, table_dir, None))
-    _write_marked(merge_macro_events(events, keep_sequence=True), out_dir, f"{out_dir}/base", BASE, "errorifexists")
+    write_marked(merge_macro_events(events, keep_sequence=True), out_dir, f"{out_dir}/base", BASE, "errorifexists")
 
 
 def stream_macro_fetches(
@@ -193,8 +206,8 @@ def stream_macro_fetches(
     (last fetch and payload position win), as its delta. Returns the table after every
     fetch.
     """
-    if not _complete(spark, table_dir, BASE):
-        _write_marked(spark.createDataFrame([], _MACRO_STATE), table_dir, f"{table_dir}/base", BASE)
+    if not complete(spark, table_dir, BASE):
+        write_marked(spark.createDataFrame([], _MACRO_STATE), table_dir, f"{table_dir}/base", BASE)
 
     def delta_of(batch: DataFrame, epoch: int) -> DataFrame:
         fetches = parse_fetches(batch, catalog)
@@ -211,5 +224,5 @@ def stream_macro_fetches(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(payload_dir)
     )
-    _run_stream(source, table_dir, checkpoint_dir, delta_of)
+    run_stream(source, table_dir, checkpoint_dir, delta_of)
     return read_macro_table(spark, table_dir)
