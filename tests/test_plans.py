@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from tidemark.operators.rolling import rolling_correlation
 from tidemark.plans import jobs
 
 PYTHON_NODES = {"BatchEvalPythonExec", "ArrowEvalPythonExec", "FlatMapGroupsInPandasExec", "MapInPandasExec"}
@@ -63,3 +64,9 @@ def test_single_ticker_filters_reach_both_scans(spark, data_dir):
     for table in ["price_store", "vendor_bars"]:
         (scan,) = _scans(nodes, table)
         assert '"ticker"' in json.dumps(scan["dataFilters"])
+
+
+def test_all_pairs_are_shuffled_before_they_are_formed(spark):
+    returns = spark.createDataFrame([], "date date, ticker string, daily_return decimal(28,8)")
+    plan = rolling_correlation(returns)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Exchange hashpartitioning(low" in plan
