@@ -156,6 +156,30 @@ def test_identifiers_by_format_and_from_contexts(spark):
     assert clean[30].text == "the member number [identifier] left" and clean[1].text is None
 
 
+def test_missing_ids_stay_missing_and_long_ids_exact(spark):
+    # Beside a null, pandas would hold this id as a float and lose its last digit.
+    long_id = 2**53 + 1
+    rows = docs(spark, [(None, "to a.b@c.example"), (None, None), (None, "to a.b@c.example"), (long_id, "one two three four")]).coalesce(1)
+    items = spark.createDataFrame([(None, "three four")], "item_id long, text string")
+    labels = spark.createDataFrame([(None, 1), (long_id, None)], "doc_id long, quality int")
+    results = [
+        repeats.remove_repeats(rows, 10),
+        simhash.near_duplicates(rows),
+        language_model.score_texts(rows),
+        quality.score_quality(rows, labels),
+        pii.find_identifiers(rows),
+        pii.redact(rows),
+    ]
+    if "TOKENIZER_DIR" in os.environ:
+        results += [token_counts.token_counts(rows, default_tokenizer()), packing.pack(rows, default_tokenizer())]
+    for frame in results:
+        assert Counter(r.doc_id for r in frame.collect()) == {None: 3, long_id: 1}
+    html = rows.selectExpr("doc_id AS page_id", "text AS html", "text AS url").coalesce(1)
+    assert Counter(r.page_id for r in pages.main_text(html).collect()) == {None: 3, long_id: 1}
+    assert sorted(r.text or "" for r in decontaminate.keep_clean(rows, items).collect()) == ["", "to a.b@c.example", "to a.b@c.example"]
+    assert sorted(r.text or "" for r in simhash.keep_one(rows).collect()) == ["", "one two three four", "to a.b@c.example"]
+
+
 @needs_tokenizer
 def test_token_counts_of_every_prefix(spark):
     draw, count = random.Random(5), token_counts.counter(default_tokenizer())

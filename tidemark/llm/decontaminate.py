@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import ascii_lower, stored, texts
+from tidemark.llm.common import KEY, ascii_lower, identified, keyed, stored, texts
 
 #: ASCII characters that separate words, once A-Z are lower-cased.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -83,7 +83,7 @@ def contamination(documents: DataFrame, items: DataFrame, length: int = 10) -> D
     """Words of every document that lie inside a window of a test item, and those items.
 
     Null and blank texts have no words and no hits. Rows that repeat a doc_id are one
-    document; repeated items count once; an item without id is matched but not listed. Empty
+    document, and so are rows without one; repeated items count once; an item without id is matched but not listed. Empty
     tables give no rows, or rows without hits; other columns are not read.
     """
     windows = stored(test_windows(items, length), "windows")
@@ -110,7 +110,7 @@ def contamination(documents: DataFrame, items: DataFrame, length: int = 10) -> D
     sizes = index.join(F.broadcast(end_term), "term").groupBy("doc_id").agg(F.max("position").cast("long").alias("n_words"))  # one row
     found = sizes.join(hits, "doc_id", "left").join(listed, "doc_id", "left")
     items_of = F.coalesce("items", F.array().cast("array<string>"))
-    return found.select(
+    return identified(found).select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
@@ -122,5 +122,7 @@ def contamination(documents: DataFrame, items: DataFrame, length: int = 10) -> D
 
 def keep_clean(documents: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
     """The documents that hold no window of a test item, with all their columns."""
-    hit = stored(contamination(documents, items, length).where("contaminated").select("doc_id"), "contaminated")
-    return documents.join(hit, "doc_id", "left_anti").select(documents.columns)
+    rows = keyed(documents)
+    found = contamination(rows.select(F.col(KEY).alias("doc_id"), "text"), items, length)
+    hit = stored(found.where("contaminated").select(F.col("doc_id").alias(KEY)), "contaminated")
+    return rows.join(hit, KEY, "left_anti").select(documents.columns)

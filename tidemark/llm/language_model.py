@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import stored, texts
+from tidemark.llm.common import NO_ID, identified, stored, texts
 from tidemark.llm.exchange import ASKED, answer, answers, ask, block_count, mixed, packed, unpacked
 
 SHARD_TOKENS = 2_500_000
@@ -35,8 +35,8 @@ SCORES = (
 
 
 def held_out(doc_id: int) -> bool:
-    """Documents the model never learns from."""
-    return zlib.crc32(str(doc_id).encode()) % 7 == 2
+    """Documents the model never learns from; it does learn from those without an id."""
+    return doc_id != NO_ID and zlib.crc32(str(doc_id).encode()) % 7 == 2
 
 
 def bigrams(tokens: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,4 +150,4 @@ def score_texts(documents: DataFrame, backoff: float = 300.0) -> DataFrame:
     def score(shard: pd.DataFrame, slice_: pd.DataFrame) -> pd.DataFrame:
         return traverse(shard.iloc[0], slice_, total, distinct, backoff)
 
-    return shards.groupBy("shard").cogroup(replies.groupBy("shard")).applyInPandas(score, SCORES)
+    return identified(shards.groupBy("shard").cogroup(replies.groupBy("shard")).applyInPandas(score, SCORES))

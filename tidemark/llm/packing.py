@@ -21,12 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import stored, texts
+from tidemark.llm.common import identified, stored, texts
 from tidemark.llm.tokens import encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = f"{PIECES}, sequence_id long, offset long"
-#: Documents are ranked in this many groups for each length, so that no length is ranked by one task.
+#: Pieces of each length are ranked in groups of about this many, and in no fewer groups than ``RANK_GROUPS``,
+#: so that no length is ranked by one task.
+RANKED_TOGETHER = 1_000_000
 RANK_GROUPS = 64
 
 
@@ -127,13 +129,13 @@ class Plan:
         return {k: np.array(v, dtype="int64") for k, v in runs.items()}
 
 
-def ranked(pieces: DataFrame) -> DataFrame:
+def ranked(pieces: DataFrame, groups: int) -> DataFrame:
     """Number the pieces of each length from 0, as ``rank``, without gathering a length in one task."""
-    grouped = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "start"), F.lit(RANK_GROUPS)))
+    grouped = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "start"), F.lit(groups)))
     counts = grouped.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    within = Window.partitionBy("length", "part").orderBy("doc_id", "piece")
+    within = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32")
     numbered = grouped.withColumn("rank", F.row_number().over(within) - 1)
     return numbered.join(firsts, ["length", "part"]).withColumn("rank", F.col("rank") + F.col("first"))
 
@@ -159,4 +161,5 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int
                 sequence[rows], offset[rows] = run[:, 1] + rank - run[:, 0], run[:, 2]
             yield batch[["doc_id", "piece", "start", "length", "ids_crc32"]].assign(sequence_id=sequence, offset=offset)
 
-    return ranked(pieces).mapInPandas(place, PLACED)
+    groups = max([RANK_GROUPS, *(n // RANKED_TOGETHER for n in counts.values())])
+    return identified(ranked(pieces, groups).mapInPandas(place, PLACED))

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import stored
+from tidemark.llm.common import id_or_none, identified, stored
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED = frozenset(
@@ -184,10 +184,10 @@ def main_text(pages: DataFrame, many: int = 5) -> DataFrame:
                 }
             )
 
-    whole = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
+    whole = pages.select(id_or_none("page_id").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]+)", 1))
     parsed = whole.mapInPandas(read, PARSED).select(F.monotonically_increasing_id().alias("row"), host.alias("host"), "*")
-    parsed = stored(parsed, "pages")
+    parsed = stored(identified(parsed, "page_id"), "pages")
 
     around = parsed.select("row", "host", "body", F.explode(F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["within"])))).alias("subtree"))
     counts = around.select("host", "subtree", "body").distinct().groupBy("host", "subtree").count()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import stored
+from tidemark.llm.common import KEY, keyed, stored
 
 #: A local part is matched only from its first character, or right after the match before it.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -146,11 +146,15 @@ def redacted(text: Column, spans: Column) -> Column:
 def redact(documents: DataFrame) -> DataFrame:
     """All documents, with each identifier in their texts replaced by its kind in brackets.
 
-    Null texts stay null. A column ``n_chars`` follows the new text.
+    Null texts stay null. A column ``n_chars`` follows the new text. Rows may repeat a doc_id
+    with other texts, or have none: each is cut only where its own text holds the identifier.
     """
-    learned = find_identifiers(documents).where("size(learned) > 0").groupBy("doc_id").agg(F.first("learned").alias("_learned"))
-    joined = documents.join(stored(learned, "identifiers"), "doc_id", "left")
-    spans = F.concat(known_spans(F.col("text")), F.coalesce("_learned", F.array().cast(f"array<{SPAN}>")))
+    rows = keyed(documents)
+    learned = find_identifiers(rows.select(F.col(KEY).alias("doc_id"), "text")).select(F.col("doc_id").alias(KEY), F.explode("learned").alias("span"))
+    learned = learned.distinct().groupBy(KEY).agg(F.collect_list("span").alias("_learned"))
+    joined = rows.join(stored(learned, "identifiers"), KEY, "left")
+    held = F.filter("_learned", lambda s: F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"]) == s["value"])
+    spans = F.concat(known_spans(F.col("text")), F.coalesce(held, F.array().cast(f"array<{SPAN}>")))
     clean = joined.withColumn("_spans", spans)
     text = F.when(F.size("_spans") > 0, redacted(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
     clean = clean.withColumn("text", text)

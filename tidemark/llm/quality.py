@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import texts
+from tidemark.llm.common import identified, texts
 
 FEATURES = (
     "log_bytes", "log_words", "word_bytes", "upper", "lower", "digits", "marks", "other_bytes",
@@ -140,7 +140,7 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, pair_rounds: int = 40,
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
     """Rows whose labels are never learned from: those with crc32 of the id modulo 4 equal to 2."""
-    return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
 def train(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> AdditiveModel:
@@ -179,7 +179,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.
     Language, source and ids are no inputs. Null and empty texts score alike; repeated rows
     are scored each; an empty table gives an empty result; other columns are not read.
     """
-    scored = texts(documents).withColumn("score", score_column(train(documents, labels)))
+    scored = identified(texts(documents)).withColumn("score", score_column(train(documents, labels)))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tidemark.llm.common import stored, texts
+from tidemark.llm.common import identified, stored, texts
 from tidemark.llm.exchange import ASKED, answer, answers, ask, block_count, mixed, packed, unpacked
 
 GRAM = 40
@@ -155,7 +155,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, keep_text: bool = Tr
     on the input. ``n_spans`` counts maximal removed runs, ``kept_sha256`` digests what is left,
     and ``kept`` holds it as text (cut characters become replacement characters; null without
     ``keep_text``). Null and short texts stay whole; repeated rows repeat each other's bytes; an
-    empty table gives an empty result; other columns are not read.
+    empty table gives an empty result; a null doc_id stays null; other columns are not read.
     """
     blocks = block_count(documents)
     rows = stored(gather(documents, length, blocks), "repeats")
@@ -206,4 +206,4 @@ def remove_repeats(documents: DataFrame, length: int = 400, keep_text: bool = Tr
 
     by_shard = shards.groupBy("shard")
     single = answer(by_shard.cogroup(replies.groupBy("shard")).applyInPandas(windows, ASKED))
-    return by_shard.cogroup(replies.unionByName(stored(single, "repeats")).groupBy("shard")).applyInPandas(cut, KEPT)
+    return identified(by_shard.cogroup(replies.unionByName(stored(single, "repeats")).groupBy("shard")).applyInPandas(cut, KEPT))

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import stored, texts
+from tidemark.llm.common import KEY, identified, keyed, stored, texts
 from tidemark.llm.components import components
 
 #: First bit and width of each segment.
@@ -91,7 +91,7 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
             prints = [fingerprint(t, shingle) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": pd.Series(prints, dtype="int64")})
 
-    return texts(documents).mapInPandas(compute, "doc_id long, fingerprint long")
+    return identified(texts(documents).mapInPandas(compute, "doc_id long, fingerprint long"))
 
 
 def links(prints: DataFrame) -> DataFrame:
@@ -122,28 +122,31 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -
 
     Documents are linked when their fingerprints differ in at most ``max_bits`` bits, and
     grouped with all they can reach. A null, empty or blank text has fingerprint 0 and is
-    linked like any other; repeated rows are kept; an empty table gives an empty result;
-    other columns are not read. Exact copies meet as one fingerprint before any join.
+    linked like any other; a row without doc_id links nothing and has no group; repeated rows
+    are kept; an empty table gives an empty result; other columns are not read. Exact copies meet as one fingerprint before any join.
     """
     if max_bits != 2:
         raise ValueError("the segment keys are made for at most two differing bits")
     prints = stored(fingerprints(documents, shingle), "simhash")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash")
+    distinct = stored(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash")
     groups = components(links(distinct)).withColumnRenamed("node", "first")
     named = distinct.join(groups, "first", "left").select("fingerprint", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
+    return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", component)
 
 
 def keep_one(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The document with the smallest doc_id of each near-duplicate group, with all its columns.
 
-    Rows that repeat a doc_id leave one of them.
+    Rows that repeat a doc_id leave one of them. Documents without a doc_id take part too, and
+    stay only where no other document of their group has one.
     """
-    found = stored(near_duplicates(documents, shingle, max_bits), "simhash")
-    others = stored(found.where("doc_id <> component_id").select("doc_id").distinct(), "simhash")
-    kept = documents.join(others, "doc_id", "left_anti").select(documents.columns)
-    repeated = stored(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "simhash")
+    rows = keyed(documents)
+    found = stored(near_duplicates(rows.select(F.col(KEY).alias("doc_id"), "text"), shingle, max_bits), "simhash")
+    others = stored(found.where("doc_id <> component_id").select(F.col("doc_id").alias(KEY)).distinct(), "simhash")
+    kept = rows.join(others, KEY, "left_anti")
+    repeated = stored(found.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(KEY)), "simhash")
     if repeated.isEmpty():
-        return kept
-    single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(single).select(documents.columns)
+        return kept.select(documents.columns)
+    single = kept.join(repeated, KEY, "left_semi").dropDuplicates([KEY])
+    return kept.join(repeated, KEY, "left_anti").unionByName(single).select(documents.columns)

@@ -19,7 +19,7 @@ from itertools import accumulate
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tidemark.llm.common import texts
+from tidemark.llm.common import identified, texts
 from tidemark.llm.tokens import SPLIT, encoder, vocabulary
 
 RARE_SPACE = re.compile(r"[^\S \n]")
@@ -180,4 +180,4 @@ def token_counts(documents: DataFrame, tokenizer: str, limit: int = 512) -> Data
                 }
             )
 
-    return texts(documents).mapInPandas(count, COLUMNS)
+    return identified(texts(documents).mapInPandas(count, COLUMNS))
