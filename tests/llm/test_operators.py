@@ -84,6 +84,20 @@ def test_main_text_drops_boilerplate_and_site_templates(spark):
     assert (got[11].text, got[12].text, got[13].text, got[20].text) == ("", "a b", "", "T\nsame")
 
 
+def page_texts(spark, pages_of_host):
+    rows = [(i, f"https://{host}/{i}", html) for host, htmls in pages_of_host.items() for i, html in htmls]
+    return {i: r.text for i, r in by_id(pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id").items()}
+
+
+def test_names_of_elements_never_cost_the_article(spark):
+    wrapped = lambda i: f'<form><div class="layout has-sidebar"><article class="post comments-open"><p>{prose(i, 20)}</p><p class="notice">Note {i}</p></article></div></form>'
+    plain = lambda i: f'<div id="page-with-menu"><p>{prose(i, 20)}</p><div class="sidebar">Aside {i}</div></div>'
+    got = page_texts(spark, {"a.example": [(i, wrapped(i)) for i in range(8)], "b.example": [(i, plain(i)) for i in range(10, 18)], "c.example": [(20, plain(20))]})
+    assert all(got[i] == f"{prose(i, 20)}\nNote {i}" for i in range(8))
+    assert all(got[i] == prose(i, 20) for i in range(10, 18))
+    assert got[20] == f"{prose(20, 20)}\nAside 20"
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rows = [(i, prose(i, 40)) for i in range(20, 60)]
     rows += [(100 + i, " ".join(prose(7, 900).split()[: 900 - i])) for i in range(12)] + ODD

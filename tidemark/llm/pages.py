@@ -1,15 +1,19 @@
-"""Main text of web pages: parts named as boilerplate go, and so do a site's templates.
+"""Main text of web pages: menus, asides and footers go, and so do a site's templates.
 
 Each page is parsed once into blocks of text. A block remembers the hashes of the containers
 around it. A container whose exact content stands on many different pages of one host is part of
-that site's template, whatever its tags say, and its blocks are removed. Copies of one article
-count as one page, so republished text is not taken for a template; nor is single prose inside
-an article, which may repeat freely.
+that site's template, and its blocks are removed. Outside articles the same holds for elements
+whose class or id speaks of a sidebar, comments and the like: their name is counted instead of
+their content, which may differ from page to page. What holds most of a page's text is never
+removed. Copies of one article count as one page, so
+republished text is not taken for a template; nor is single prose inside an article, which may
+repeat freely.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -21,9 +25,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import id_or_none, identified, stored
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-DROPPED = frozenset(
-    "script style noscript template head title nav aside footer form button select textarea iframe object svg canvas dialog menu".split()
-)
+#: Elements whose text is not part of the page's prose.
+DROPPED = frozenset("script style noscript template head title select textarea button iframe object svg canvas".split())
+#: Elements beside the article, and elements that may also wrap the whole page.
+BESIDE, WRAPPING = frozenset("nav aside footer menu".split()), frozenset("form dialog header".split())
 CONTAINERS = frozenset("div section header ul ol dl table figure details center fieldset".split())
 BLOCKS = CONTAINERS | frozenset(
     "html body main article p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption blockquote pre address hr summary legend".split()
@@ -34,23 +39,24 @@ CLOSES = {t: {"p"} for t in BLOCKS - {"html", "body", "td", "th"}} | {
 }
 #: An end tag or an implied end never reaches beyond these.
 LIMITS = frozenset("article main section div ul ol dl table body html blockquote nav aside footer header form".split())
-ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
-#: Words in a class or id that name a part as something other than the article.
+BESIDE_ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog menu menubar".split())
+#: Words in a class or id that may name a part as something other than the article.
 NAMES = frozenset(
     "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies consent gdpr notice "
     "notices alert popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar widget widgets footer masthead comment "
     "comments disqus respond replies share sharing social related recommended newsletter subscribe subscription signup login search pagination pager".split()
 )
-PARSED = "page_id long, url string, body long, blocks array<struct<text:string,within:array<long>>>"
+PARSED = "page_id long, url string, body long, blocks array<struct<text:string,prose:int,within:array<long>>>"
 
 
 class Node:
     """An element that is open or closed, with its text pieces and child elements in order."""
 
-    __slots__ = ("tag", "drop", "parts")
+    __slots__ = ("tag", "drop", "name", "above", "parts", "prose", "article")
 
-    def __init__(self, tag: str, drop: bool):
-        self.tag, self.drop, self.parts = tag, drop, []
+    def __init__(self, tag: str, drop: bool = False, name: int | None = None, above: Node | None = None):
+        self.tag, self.drop, self.name, self.above, self.parts = tag, drop, name, above, []
+        self.prose, self.article = 0, tag in ("article", "main")
 
 
 class Tree(HTMLParser):
@@ -58,23 +64,29 @@ class Tree(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Node("html", False)
+        self.root = Node("html")
         self.open = [self.root]
-
-    def boilerplate(self, tag: str, attributes: list) -> bool:
-        if tag in DROPPED:
-            return True
-        if tag in ("html", "body", "main", "article") or not attributes:
-            inside = {n.tag for n in self.open}
-            return tag == "header" and not inside & {"article", "main"} or tag == "article" and any(
-                k == "class" and v and "comment" in v.lower() for k, v in attributes
-            )
-        given = {k: (v or "").lower() for k, v in attributes}
-        if given.get("role") in ROLES or "hidden" in given or given.get("aria-hidden") == "true":
-            return True
-        if tag == "header" and not {n.tag for n in self.open} & {"article", "main"}:
-            return True
-        return tag in BLOCKS | {"span"} and not NAMES.isdisjoint(re.split(r"[^a-z]+", f"{given.get('class', '')} {given.get('id', '')}"))
+        self.nodes: list[Node] = []
+
+    def beside(self, tag: str, given: dict[str, str]) -> bool:
+        """Whether an element's tag or role sets it apart from the article."""
+        if tag in ("html", "body", "main", "article"):
+            return False
+        if tag == "header":
+            return not any(n.article for n in self.open)
+        role = given.get("role")
+        hidden = "hidden" in given or given.get("aria-hidden") == "true"
+        return tag in BESIDE or tag in WRAPPING or role in BESIDE_ROLES or role in WRAPPING or hidden
+
+    def settle(self) -> None:
+        """Keep what was set apart but holds most of the page's prose, or wraps its article."""
+        for node in reversed(self.nodes):
+            if node.tag not in DROPPED:
+                node.above.article |= node.article
+                node.above.prose += 0 if node.tag == "a" else node.prose
+        for node in self.nodes:
+            if node.drop and node.tag not in DROPPED:
+                node.drop = 2 * node.prose <= self.root.prose and (node.tag in BESIDE or not node.article)
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -83,8 +95,10 @@ class Tree(HTMLParser):
                 break
             if self.open[i].tag in LIMITS:
                 break
-        node = Node(tag, self.boilerplate(tag, attributes))
+        given = {k: (v or "").lower() for k, v in attributes}
+        node = Node(tag, tag in DROPPED or self.beside(tag, given), named(tag, given), self.open[-1])
         self.open[-1].parts.append(node)
+        self.nodes.append(node)
         if tag not in VOID:
             self.open.append(node)
 
@@ -101,6 +115,7 @@ class Tree(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.open[-1].parts.append(data)
+        self.open[-1].prose += len(data.strip())
 
 
 def number(*parts: str) -> int:
@@ -108,6 +123,14 @@ def number(*parts: str) -> int:
     return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
+def named(tag: str, given: dict[str, str]) -> int | None:
+    """A hash of the names of a block element that may be no part of the article; numbers in them do not matter."""
+    if tag not in BLOCKS or not ("class" in given or "id" in given):
+        return None
+    words = [w for w in f"{given.get('class', '')} {given.get('id', '')}".split() if not NAMES.isdisjoint(re.split(r"[^a-z]+", w))]
+    return number("named", tag, *(re.sub("[0-9]+", "", w) for w in words)) if words else None
+
+
 def found(node: Node, tag: str) -> list[Node]:
     """Outermost kept elements with a tag, in page order."""
     out, left = [], [node]
@@ -120,48 +143,76 @@ def found(node: Node, tag: str) -> list[Node]:
     return out
 
 
-def blocks(node: Node) -> list[tuple[str, list[int]]]:
-    """Texts of an element's blocks, and the hashes of the containers around each."""
-    out: list[tuple[str, list[int]]] = []
+def blocks(node: Node) -> list[tuple[str, int, list[int]]]:
+    """Texts of an element's blocks, their characters outside links, and the hashes of the containers around each."""
+    out: list[tuple[str, int, list[int]]] = []
     line: list[str] = []
+    links = linked = 0
 
     def finish() -> None:
+        nonlocal linked
         text = " ".join("".join(line).split())
         line.clear()
         if text:
-            out.append((text, []))
+            out.append((text, max(0, len(text) - linked), []))
+        linked = 0
 
-    # The stack holds what is still to be read; a tuple marks where a block element ends.
+    # The stack holds what is still to be read; a tuple marks where a block element or a link ends.
     left: list = [node]
     while left:
         one = left.pop()
         if isinstance(one, str):
             line.append(one)
+            linked += len(one) if links else 0
         elif isinstance(one, tuple):
+            tag, start, name = one
+            if tag == "a":
+                links -= 1
+                continue
             finish()
-            tag, start = one
-            if tag in CONTAINERS and len(out) > start:
-                subtree = number(tag, *(t for t, _ in out[start:]))
-                for _, within in out[start:]:
-                    within.append(subtree)
+            around = [number(tag, *(t for t, _, _ in out[start:]))] if tag in CONTAINERS and len(out) > start else []
+            if name is not None and node.tag != "article":
+                around.append(name)
+            for _, _, within in out[start:] if around else ():
+                within += around
         elif one.tag in ("br", "wbr"):
             line.append(" " if one.tag == "br" else "")
         elif not one.drop:
             if one.tag in BLOCKS:
                 finish()
-                left.append((one.tag, len(out)))
+                left.append((one.tag, len(out), one.name))
+            elif one.tag == "a":
+                links += 1
+                left.append(("a", 0, None))
             left += reversed(one.parts)
     finish()
+    above = node if node.tag == "article" else node.above
+    while above:
+        for _, _, within in out if above.name is not None else ():
+            within.append(above.name)
+        above = above.above
     return out
 
 
-def parse(html: str) -> list[tuple[str, list[int]]]:
-    """Blocks of a page's articles; without any, of its main part; else of the whole page."""
+def parse(html: str) -> tuple[int, list[tuple[str, int, list[int]]]]:
+    """Blocks of a page's articles; without any, of its main part; else of the whole page.
+
+    The number before them is a hash of all their texts. Containers and names that hold most of it are left out of the blocks' hashes.
+    """
     tree = Tree()
     tree.feed(html)
     tree.close()
+    tree.settle()
     roots = found(tree.root, "article") or found(tree.root, "main") or [tree.root]
-    return [b for root in roots for b in blocks(root)]
+    parts = [b for root in roots for b in blocks(root)]
+    held: Counter[int] = Counter()
+    for _, prose, within in parts:
+        for h in set(within):
+            held[h] += prose
+    total = sum(prose for _, prose, _ in parts)
+    most = {h for h, prose in held.items() if 2 * prose > total}
+    body = number(*(t for t, _, _ in parts))
+    return body, [(t, prose, [h for h in within if h not in most]) for t, prose, within in parts]
 
 
 def main_text(pages: DataFrame, many: int = 5) -> DataFrame:
@@ -179,8 +230,8 @@ def main_text(pages: DataFrame, many: int = 5) -> DataFrame:
                 {
                     "page_id": batch["page_id"],
                     "url": batch["url"],
-                    "body": [number(*(t for t, _ in p)) for p in parsed],
-                    "blocks": [[{"text": t, "within": w} for t, w in p] for p in parsed],
+                    "body": [body for body, _ in parsed],
+                    "blocks": [[{"text": t, "prose": n, "within": w} for t, n, w in p] for _, p in parsed],
                 }
             )
 
@@ -194,7 +245,7 @@ def main_text(pages: DataFrame, many: int = 5) -> DataFrame:
     templates = counts.where(F.col("count") >= many).select("host", "subtree")
     removed = around.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("removed"))
     marked = parsed.join(stored(removed, "templates"), "row", "left")
-    none = F.array().cast("array<long>")
-    kept = F.filter("blocks", lambda b: ~F.arrays_overlap(b["within"], F.coalesce(F.col("removed"), none)))
+    template = lambda b: F.arrays_overlap(b["within"], F.coalesce(F.col("removed"), F.array().cast("array<long>")))
+    kept = F.filter("blocks", lambda b: ~template(b))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return marked.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
