@@ -98,6 +98,17 @@ def test_names_of_elements_never_cost_the_article(spark):
     assert got[20] == f"{prose(20, 20)}\nAside 20"
 
 
+def test_templates_need_a_share_of_the_site(spark):
+    table, menu = "<table><tr><td>Units</td></tr></table>", "<div><a href='/'>Home and a long list of links to all other parts of this site</a></div>"
+    page = lambda i: f"{menu}<div><p>{prose(i, 20)}</p>{table if i < 6 else ''}</div>"
+    copy = lambda i: f"<article><h1>Title {i}</h1><div><p>{prose(500, 20)}</p><ul><li>Point</li></ul></div></article>"
+    sections = lambda i: f"<article><h1>Title {i}</h1>{''.join(f'<section>{prose(k, 5)}</section>' for k in range(600, 606))}</article>"
+    got = page_texts(spark, {"a.example": [(i, page(i)) for i in range(80)], "b.example": [(i, copy(i)) for i in range(100, 106)], "c.example": [(i, sections(i)) for i in range(200, 206)]})
+    assert all(got[i] == prose(i, 20) + ("\nUnits" if i < 6 else "") for i in range(80))
+    assert all(got[i] == f"Title {i}\n{prose(500, 20)}\nPoint" for i in range(100, 106))
+    assert all(got[i].count("\n") == 6 for i in range(200, 206))
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rows = [(i, prose(i, 40)) for i in range(20, 60)]
     rows += [(100 + i, " ".join(prose(7, 900).split()[: 900 - i])) for i in range(12)] + ODD

@@ -1,11 +1,11 @@
 """Main text of web pages: menus, asides and footers go, and so do a site's templates.
 
 Each page is parsed once into blocks of text. A block remembers the hashes of the containers
-around it. A container whose exact content stands on many different pages of one host is part of
+around it. A container whose exact content stands on a good share of one host's pages is part of
 that site's template, and its blocks are removed. Outside articles the same holds for elements
 whose class or id speaks of a sidebar, comments and the like: their name is counted instead of
 their content, which may differ from page to page. What holds most of a page's text is never
-removed. Copies of one article count as one page, so
+removed. Copies of one article count as one page, even with another title or date, so
 republished text is not taken for a template; nor is single prose inside an article, which may
 repeat freely.
 """
@@ -197,7 +197,8 @@ def blocks(node: Node) -> list[tuple[str, int, list[int]]]:
 def parse(html: str) -> tuple[int, list[tuple[str, int, list[int]]]]:
     """Blocks of a page's articles; without any, of its main part; else of the whole page.
 
-    The number before them is a hash of all their texts. Containers and names that hold most of it are left out of the blocks' hashes.
+    The number before them is the same for pages that share the container with most of their
+    prose. Containers and names that hold most of it are left out of the blocks' hashes.
     """
     tree = Tree()
     tree.feed(html)
@@ -206,20 +207,27 @@ def parse(html: str) -> tuple[int, list[tuple[str, int, list[int]]]]:
     roots = found(tree.root, "article") or found(tree.root, "main") or [tree.root]
     parts = [b for root in roots for b in blocks(root)]
     held: Counter[int] = Counter()
+    length: Counter[int] = Counter()
     for _, prose, within in parts:
         for h in set(within):
             held[h] += prose
+            length[h] += 1
     total = sum(prose for _, prose, _ in parts)
     most = {h for h, prose in held.items() if 2 * prose > total}
-    body = number(*(t for t, _, _ in parts))
+    names = {n.name for n in tree.nodes}
+    # Containers with most of the prose lie inside each other; the innermost has the fewest blocks.
+    body = min(most - names, key=lambda h: (length[h], h), default=None)
+    if body is None:
+        body = number(*(t for t, _, _ in parts))
     return body, [(t, prose, [h for h in within if h not in most]) for t, prose, within in parts]
 
 
-def main_text(pages: DataFrame, many: int = 5) -> DataFrame:
+def main_text(pages: DataFrame, many: int = 5, share: float = 0.1) -> DataFrame:
     """``(page_id, url, text, n_chars)``: the article of every page, its blocks joined by line ends.
 
     A container counts as template once it stands on ``many`` pages of a host whose texts
-    differ. Null and empty pages give an empty text; a null url is a host of its own; repeated
+    differ, and on a ``share`` of all such pages. Templates that make up most of a page's prose
+    together lose only their links there. Null and empty pages give an empty text; a null url is a host of its own; repeated
     rows are kept each; an empty table gives an empty result; other columns are not read.
     """
 
@@ -242,10 +250,16 @@ def main_text(pages: DataFrame, many: int = 5) -> DataFrame:
 
     around = parsed.select("row", "host", "body", F.explode(F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["within"])))).alias("subtree"))
     counts = around.select("host", "subtree", "body").distinct().groupBy("host", "subtree").count()
-    templates = counts.where(F.col("count") >= many).select("host", "subtree")
+    # Only hosts with so many pages that the share asks for more than ``many``.
+    large = parsed.select("host", "body").distinct().groupBy("host").agg((F.count("*") * share).alias("least")).where(F.col("least") > many)
+    often = counts.where(F.col("count") >= many).join(stored(large, "hosts"), "host", "left")
+    templates = often.where(F.col("count") >= F.coalesce("least", F.lit(0.0))).select("host", "subtree")
     removed = around.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("removed"))
     marked = parsed.join(stored(removed, "templates"), "row", "left")
     template = lambda b: F.arrays_overlap(b["within"], F.coalesce(F.col("removed"), F.array().cast("array<long>")))
-    kept = F.filter("blocks", lambda b: ~template(b))
+    prose = lambda blocks: F.aggregate(blocks, F.lit(0), lambda n, b: n + b["prose"])
+    marked = marked.withColumn("kept", F.filter("blocks", lambda b: ~template(b)))
+    most = 2 * prose(F.col("kept")) < prose(F.col("blocks"))
+    kept = F.when(most, F.filter("blocks", lambda b: ~template(b) | (2 * b["prose"] > F.length(b["text"])))).otherwise(F.col("kept"))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return marked.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
