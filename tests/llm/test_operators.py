@@ -181,6 +181,17 @@ def test_identifiers_by_format_and_from_contexts(spark):
     assert clean[30].text == "the member number [identifier] left" and clean[1].text is None
 
 
+def test_identifiers_with_long_prefixes_are_learned_and_redacted(spark):
+    # All identifiers here are made up for the test.
+    rows = [(i, f"hello from member number 10.1.{i}.7 today") for i in range(4)]
+    tokens = ["customer_account_998877", f"{'long-' * 2000}998877-x"]
+    rows += [(10 + i, f"the member number {t} left") for i, t in enumerate(tokens)]
+    got = by_id(pii.find_identifiers(docs(spark, rows)))
+    clean = by_id(pii.redact(docs(spark, rows)))
+    for i, token in enumerate(tokens, 10):
+        assert [s.value for s in got[i].learned] == [token] and clean[i].text == "the member number [identifier] left"
+
+
 def test_missing_ids_stay_missing_and_long_ids_exact(spark):
     # Beside a null, pandas would hold this id as a float and lose its last digit.
     long_id = 2**53 + 1

@@ -19,9 +19,9 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: Tokens that may be identifiers of an unknown kind: at least six characters from a digit or
-#: from a short prefix before one.
-CANDIDATE = r"(?<![A-Za-z0-9_-])[A-Za-z_-]{0,12}+[0-9][A-Za-z0-9_-]{5,}"
+#: Whole tokens that may be identifiers of an unknown kind: at least six characters from the first
+#: digit on, after letters of any number.
+CANDIDATE = r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]{5,}+"
 KINDS = ("email", "ip", "card", "phone")
 OTHER = "identifier"
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
