@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -220,7 +221,7 @@ def test_missing_ids_stay_missing_and_long_ids_exact(spark):
 def test_token_counts_of_every_prefix(spark):
     draw, count = random.Random(5), token_counts.counter(default_tokenizer())
     length = lambda t: len(count.encoder.whole.encode(t, add_special_tokens=False).ids)
-    texts = ["<|endoftext|> x", *("".join(draw.choice(" \n\tab'sreé1.") for _ in range(25)) for _ in range(150))]
+    texts = ["<|endoftext|> x", "a  <|endoftext|><|endoftext|>\n <|endof<|endoftext|>'re b <|endoftext|", *("".join(draw.choice(" \n\tab'sreé1.") for _ in range(25)) for _ in range(150))]
     for text in texts:
         assert count.table(text) == [length(text[:i]) for i in range(len(text) + 1)]
     got = token_counts.token_counts(docs(spark, [*ODD, *enumerate(texts, 100)]), default_tokenizer(), limit=10).collect()
@@ -231,6 +232,20 @@ def test_token_counts_of_every_prefix(spark):
         assert length(text[: row.cut_chars]) <= 10
 
 
+@needs_tokenizer
+def test_long_texts_with_special_tokens_are_counted_in_one_pass():
+    count = token_counts.counter(default_tokenizer())
+    length = lambda t: len(count.encoder.whole.encode(t, add_special_tokens=False).ids)
+    text = f"{prose(8, 20000)} <|endoftext|>" * 3
+    started = time.monotonic()
+    total, chars = count.measure(text, 512)
+    assert count.measure(text, total) == (total, len(text)) and time.monotonic() - started < 30
+    assert total == length(text) and length(text[:chars]) <= 512 < length(text[: chars + 8])
+    short = "a b  <|endoftext|> c<|endoftext|>\n\n<|endoftext|>d e"
+    for limit in range(length(short) + 1):
+        assert count.measure(short, limit)[1] == max(i for i in range(len(short) + 1) if length(short[:i]) <= limit)
+
+
 @needs_tokenizer
 def test_packing_round_trip(spark):
     rows, capacity = [*ODD, *((i, prose(i, i % 40)) for i in range(20, 220))], 64

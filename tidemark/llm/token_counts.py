@@ -6,7 +6,8 @@ the token before it stay as they are if encoded together. The table answers how
 is, and where to cut it for a token budget, without encoding any prefix anew.
 
 Whole texts are cut before each single space between visible characters, a gap no token
-crosses. Each distinct chunk is counted once per worker and remembered.
+crosses. Each distinct chunk is counted once per worker and remembered. Strings of special tokens
+are one token each, and what lies between them is counted on its own.
 """
 
 from __future__ import annotations
@@ -50,7 +51,8 @@ class Counter(dict):
 
         super().__init__()
         self.encoder = encoder(path)
-        self.ranks, _ = vocabulary(path)
+        self.ranks, special = vocabulary(path)
+        self.special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
         self.longest = max(map(len, self.ranks))
         self.pieces = regex.compile(SPLIT).findall
         self.space = regex.compile(r"\s").match
@@ -109,10 +111,27 @@ class Counter(dict):
             found = self.words[piece] = 1 if data in self.ranks else self.prefixes(data)[-1]
         return found
 
+    def sections(self, text: str) -> list[tuple[str, str]]:
+        """Ordinary texts, each with the special token after it; the last has none."""
+        if not self.encoder.spells_special(text):
+            return [(text, "")]
+        parts = [*self.special.split(text), ""]
+        return list(zip(parts[::2], parts[1::2]))
+
     def table(self, text: str) -> list[int]:
         """Token counts of ``text[:0]``, ``text[:1]``, ... up to the whole text."""
-        if self.encoder.spells_special(text):
-            return [len(self.encoder.encode(text[:i])) for i in range(len(text) + 1)]
+        counts = [0]
+        for plain, special in self.sections(text):
+            # A special token cut short is ordinary text.
+            at = self.table(plain + special[:-1]) if special else self.plain_table(plain)
+            done = counts[-1]
+            counts += [done + n for n in at[1:]]
+            if special:
+                counts.append(done + at[len(plain)] + 1)
+        return counts
+
+    def plain_table(self, text: str) -> list[int]:
+        """The table of a text without special tokens."""
         counts, done = [0], 0
         pieces = self.pieces(text)
         for k, piece in enumerate(pieces):
@@ -132,10 +151,14 @@ class Counter(dict):
 
     def measure(self, text: str, limit: int) -> tuple[int, int]:
         """Tokens of the whole text, and the characters of its longest chunk-wise prefix within ``limit``."""
-        if self.encoder.spells_special(text):
-            return len(self.encoder.encode(text)), self.cut(text, limit)
-        parts = chunks(text)
-        counts = [self[p] for p in parts]
+        parts, counts = [], []
+        for plain, special in self.sections(text):
+            own = chunks(plain)
+            counts += [self[p] for p in own]
+            if special:
+                own[-1] += special
+                counts[-1] += 1
+            parts += own
         total = sum(counts)
         if total <= limit:
             return total, len(text)
