@@ -218,3 +218,43 @@ def test_extreme_returns_leave_other_windows_exact(spark):
         frame = [d for d in days[1:] if d <= day][-30:]
         expected = np.corrcoef([by_day["A"][d] for d in frame], [by_day["B"][d] for d in frame])[0, 1]
         assert abs(got - expected) <= 1e-4
+
+
+def test_steady_returns_keep_their_small_differences(spark):
+    """Returns near 1 that differ in the eighth place only."""
+    days = trading_days(D(2024, 1, 1), 60)
+    rows = []
+    for i, d in enumerate(days):
+        rows += [("A", d, 1 + 1e-8 * (i % 2)), ("B", d, 1 + 1e-8 * (i // 2 % 2)), ("C", d, 1 + 1e-8 * (i % 2))]
+    rets = spark.createDataFrame(rows, "ticker string, date date, daily_return double").withColumn("daily_return", F.col("daily_return").cast("decimal(28,8)"))
+    frames = {}
+    for a, b in ("AB", "AC"):
+        x, y = ([float(r) for t, _, r in rows if t == k] for k in (a, b))
+        frames[a, b] = {days[i]: np.corrcoef(np.round((np.array(x[i - 29 : i + 1]) - 1) * 1e8), np.round((np.array(y[i - 29 : i + 1]) - 1) * 1e8))[0, 1] for i in range(29, 60)}
+    got = {(r.ticker_a, r.ticker_b, r.date): r.correlation_30d for r in rolling_correlation(rets).collect()}
+    for (a, b), by_day in frames.items():
+        for day, expected in by_day.items():
+            assert abs(got[a, b, day] - expected) <= 1e-4
+
+
+def test_colliding_rows_are_ordered_by_their_own_returns(spark):
+    """A date with two rows of one ticker, one without a return: the order is fixed before either leg is nulled."""
+    draw = np.random.default_rng(5)
+    days = trading_days(D(2024, 1, 1), 45)
+    a = [(d, "A", float(v)) for d, v in zip(days, draw.normal(size=45).round(8))]
+    b = [(d, "B", float(v)) for d, v in zip(days, draw.normal(size=45).round(8))]
+    a += [(days[9], "A", None), (days[20], "A", -5.0)]
+    b[9] = (days[9], "B", 0.5)
+    b[12] = (days[12], "B", None)
+    rets = spark.createDataFrame(a + b, "date date, ticker string, daily_return double")
+    first = lambda v: (v is not None, v or 0.0)
+    met = sorted(((d, x, y) for d, _, x in a for e, _, y in b if d == e), key=lambda r: (r[0], first(r[1]), first(r[2])))
+    expected = []
+    for i in range(29, len(met)):
+        frame = [(x, y) for _, x, y in met[i - 29 : i + 1] if x is not None and y is not None]
+        expected.append((met[i][0], round(float(np.corrcoef(*zip(*frame))[0, 1]), 3)))
+    pairs = spark.createDataFrame([("A", "B"), ("A", "B"), ("A", "Z")], "ticker_a string, ticker_b string")
+    for got in rolling_correlation(rets), rolling_correlation(rets, pairs=pairs):
+        found = sorted((r.date, r.correlation_30d) for r in got.collect())
+        assert [d for d, _ in found] == [d for d, _ in sorted(expected)]
+        assert np.allclose(sorted(c for _, c in found), sorted(c for _, c in expected), atol=2e-3)

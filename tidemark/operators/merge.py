@@ -14,10 +14,12 @@ map task instead of being shipped whole to one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions.columns import bar_date, nan_to_null
+from tidemark.sources.months import MonthTable
 
 PRICE_KEY = ["date", "ticker"]
 MACRO_KEY = ["date", "series_id"]
@@ -40,15 +42,31 @@ RAW_PRICE_COLUMNS = [
 ]
 RAW_MACRO_COLUMNS = ["date", "series_id", "metric_name", "value", "extracted_at"]
 
+#: Merged rows that kept their arrival numbers, so that they can be merged again.
+PRICE_STATE = (
+    "date date, ticker string, open double, high double, low double, close double, volume long, dividends double, "
+    "stock_splits double, extracted_at timestamp_ntz, last_seq long, first_seq long"
+)
+MACRO_STATE = (
+    "date date, series_id string, metric_name string, value double, extracted_at timestamp_ntz, "
+    "seq struct<batch:bigint,position:bigint>"
+)
+
 _DOUBLE_PRICE_COLUMNS = ["open", "high", "low", "close"]
 
-SEQUENCE = "decimal(38,0)"
+#: Rows a landed file can hold so that its number and a row's position fit one long.
+ROWS_PER_FILE = 1 << 22
+#: Arrival number of stored rows, before that of every landed one.
+STORED_FIRST = -(1 << 63)
 
 
 def _landed_sequence() -> F.Column:
-    """Arrival number of a landed row: by file, then by position; stored rows have 0."""
-    file = F.col("batch_id").cast("decimal(20,0)") + 1
-    return (file * F.lit(1 << 32).cast("decimal(10,0)") + F.col("row_no")).cast(SEQUENCE)
+    """Arrival number of a landed row: by file, then by position. A number that does not fit fails the job."""
+    position = F.col("row_no").cast("long")
+    fits = position.between(0, ROWS_PER_FILE - 1) & F.col("batch_id").between(-(1 << 40), (1 << 40) - 1)
+    return F.when(fits, F.col("batch_id") * ROWS_PER_FILE + position).otherwise(
+        F.raise_error(F.concat(F.lit("landed file or row number out of range: "), F.concat_ws(", ", "batch_id", "row_no"))).cast("long")
+    )
 
 
 def stored_price_events(stored: DataFrame) -> DataFrame:
@@ -59,7 +77,7 @@ def stored_price_events(stored: DataFrame) -> DataFrame:
     return stored.select(
         "date",
         "ticker",
-        F.lit(0).cast(SEQUENCE).alias("seq"),
+        F.lit(STORED_FIRST).alias("seq"),
         *[nan_to_null(c).alias(c) for c in _DOUBLE_PRICE_COLUMNS],
         "volume",
         nan_to_null("dividends").alias("dividends"),
@@ -209,3 +227,32 @@ def upsert_macro(observations: DataFrame, stored: DataFrame | None = None) -> Da
         )
         events = stored_events.unionByName(events)
     return merge_macro_events(events)
+
+
+# -- Tables kept by month ---------------------------------------------------------------
+
+
+def price_months(spark: SparkSession, path: str) -> MonthTable:
+    """The raw price table kept by month at ``path``. Its rows carry their arrival numbers."""
+    return MonthTable(spark, path, StructType.fromDDL(PRICE_STATE))
+
+
+def macro_months(spark: SparkSession, path: str) -> MonthTable:
+    """The raw macro table kept by month at ``path``. Its rows carry their arrival numbers."""
+    return MonthTable(spark, path, StructType.fromDDL(MACRO_STATE))
+
+
+def upsert_price_months(table: MonthTable, events: DataFrame) -> list[str]:
+    """Apply price events (``stored_price_events``, ``landed_price_events``) to the months they fall into.
+
+    Rows keep their arrival numbers, so events may come in any order and repeatedly: the table
+    always equals one upsert of everything applied so far. Returns the months that were written.
+    """
+    merge = lambda rows, new: merge_price_events(price_state_events(rows).unionByName(with_roles(new)), keep_sequence=True)
+    return table.update(events, merge)
+
+
+def upsert_macro_months(table: MonthTable, observations: DataFrame) -> list[str]:
+    """Apply accepted macro observations to the months they fall into, as ``upsert_price_months`` does."""
+    merge = lambda rows, new: merge_macro_events(rows.unionByName(new), keep_sequence=True)
+    return table.update(macro_events(observations), merge)

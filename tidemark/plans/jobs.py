@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import bar_date, normalize_ticker
+from tidemark.operators import merge
 from tidemark.operators import quality as q
 from tidemark.operators.anomalies import anomaly_digest as _digest
 from tidemark.operators.anomalies import price_anomalies as _anomalies
@@ -103,6 +104,20 @@ def load_raw_macro(spark: SparkSession, root: str) -> DataFrame:
     return stored(m.raw_macro(t).select(*RAW_MACRO_COLUMNS), "load_raw_macro")
 
 
+def upsert_latest_run(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """The raw price table kept by month: all earlier runs, then one run's bars applied to their months alone.
+
+    ``run`` is a run date, by default the latest; bars of later runs stay out.
+    """
+    t = _tables(spark, root)
+    end = F.lit(run or t.latest_run_date()).cast("date")
+    table = merge.price_months(spark, f"{new_run_folder(spark, 'upsert_latest_run')}/raw_prices")
+    earlier = merge.landed_price_events(t.vendor_bars.where(F.col("ingest_date") < end))
+    merge.upsert_price_months(table, merge.stored_price_events(t.price_store).unionByName(earlier))
+    merge.upsert_price_months(table, merge.landed_price_events(t.vendor_bars.where(F.col("ingest_date") == end)))
+    return table.read().select(*RAW_PRICE_COLUMNS)
+
+
 def landed_prices(spark: SparkSession, root: str, ingest_date: str | None = None, ticker: str | None = None) -> DataFrame:
     """Land the vendor files and read bars back: all, or one run date's or ticker's (exactly as spelled)."""
     run = new_run_folder(spark, "landed_prices")

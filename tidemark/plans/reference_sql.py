@@ -121,7 +121,7 @@ _PAIR_STATS = """
            covar_samp(x, y) OVER w AS cxy, stddev_samp(x) OVER w AS sx, stddev_samp(y) OVER w AS sy,
            count(*) OVER w AS obs_count
     FROM nulled
-    WINDOW w AS (PARTITION BY {keys} ORDER BY date, x, y ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""
+    WINDOW w AS (PARTITION BY {keys} ORDER BY date, first NULLS FIRST, second NULLS FIRST ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""
 
 CORRELATION_CTE = (
     """
@@ -131,7 +131,7 @@ pairs AS (
     FROM pair_legs a JOIN pair_legs b ON a.date = b.date AND a.ticker < b.ticker
 ),
 pair_nulled AS (
-    SELECT date, ticker_a, ticker_b,
+    SELECT date, ticker_a, ticker_b, x AS first, y AS second,
            CASE WHEN y IS NULL THEN NULL ELSE x END AS x, CASE WHEN x IS NULL THEN NULL ELSE y END AS y
     FROM pairs
 ),
@@ -158,7 +158,7 @@ aligned AS (
     FROM legs o JOIN legs b ON o.date = b.date AND b.ticker = 'ZNC-USD' AND o.ticker <> 'ZNC-USD'
 ),
 nulled AS (
-    SELECT date, ticker,
+    SELECT date, ticker, x AS first, y AS second,
            CASE WHEN y IS NULL THEN NULL ELSE x END AS x, CASE WHEN x IS NULL THEN NULL ELSE y END AS y
     FROM aligned
 ),

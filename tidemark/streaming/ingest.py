@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators.merge import (
+    MACRO_STATE,
     RAW_MACRO_COLUMNS,
     RAW_PRICE_COLUMNS,
     landed_price_events,
@@ -51,11 +52,6 @@ DEFAULT_MAX_FILES_PER_TRIGGER = 64
 #: Stands for the base where epochs are marked as complete.
 BASE = -1
 
-_MACRO_STATE = (
-    "date date, series_id string, metric_name string, value double, extracted_at timestamp_ntz, "
-    "seq struct<batch:bigint,position:bigint>"
-)
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -207,7 +203,7 @@ def stream_macro_fetches(
     fetch.
     """
     if not complete(spark, table_dir, BASE):
-        write_marked(spark.createDataFrame([], _MACRO_STATE), table_dir, f"{table_dir}/base", BASE)
+        write_marked(spark.createDataFrame([], MACRO_STATE), table_dir, f"{table_dir}/base", BASE)
 
     def delta_of(batch: DataFrame, epoch: int) -> DataFrame:
         fetches = parse_fetches(batch, catalog)
