@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import bar_date, normalize_ticker
 from tidemark.operators import merge
 from tidemark.operators import quality as q
+from tidemark.operators.adjusted import adjusted_prices as _adjusted
 from tidemark.operators.anomalies import anomaly_digest as _digest
 from tidemark.operators.anomalies import price_anomalies as _anomalies
 from tidemark.operators.anomalies import send_digest
@@ -25,15 +26,18 @@ from tidemark.operators.asof import asof_series
 from tidemark.operators.collisions import ticker_key_collisions as _collisions
 from tidemark.operators.completeness import load_completeness as _completeness
 from tidemark.operators.gate import ohlcv_gate as _gate
+from tidemark.operators.gaps import price_gaps as _gaps
 from tidemark.operators.history import macro_vintages as _vintages
 from tidemark.operators.history import price_revisions as _revisions
 from tidemark.operators.merge import RAW_MACRO_COLUMNS, RAW_PRICE_COLUMNS
 from tidemark.operators.asof import macro_overlay as macro_overlay_of
+from tidemark.operators.asof import macro_overlay_as_known as _as_known
 from tidemark.operators.performance import monthly_performance as _monthly
 from tidemark.operators.report import run_report as _report
 from tidemark.operators.rolling import correlation_vs_benchmark as _vs_benchmark
 from tidemark.operators.rolling import rolling_correlation as rolling_correlation_of
 from tidemark.operators.rolling import rolling_volatility as rolling_volatility_of
+from tidemark.operators.unusual import unusual_moves as _unusual
 from tidemark.plans import marts as _marts
 from tidemark.plans import models as m
 from tidemark.plans import refresh as _refresh
@@ -224,6 +228,19 @@ def ticker_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     return _collisions(m.raw_prices(_tables(spark, root)))
 
 
+def adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
+    """One continuous close per ticker, adjusted for splits and dividends throughout."""
+    t = _tables(spark, root)
+    return _adjusted(t.price_store, t.vendor_bars)
+
+
+def price_gaps(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Ranges of sessions missing from the price history, judged by each market's own trading days."""
+    t = _tables(spark, root)
+    staged = stored(m.stg_prices(t).select("date", "ticker"), "price_gaps")
+    return _gaps(staged, t.watchlist, as_of or t.latest_run_date())
+
+
 # -- Alerts --------------------------------------------------------------------------
 
 
@@ -238,6 +255,13 @@ def price_anomalies_history(spark: SparkSession, root: str) -> DataFrame:
     return _anomalies(m.raw_prices(_tables(spark, root)), lookback_days=None)
 
 
+def unusual_moves(
+    spark: SparkSession, root: str, tail: str = "0.01", months: int | str = 12, min_returns: int | str = 30
+) -> DataFrame:
+    """Daily moves outside the bounds of the ticker's own past year."""
+    return _unusual(m.fct_daily_returns(_tables(spark, root)), tail, int(months), int(min_returns))
+
+
 def anomaly_digest(spark: SparkSession, root: str, sink: Callable[[str], object] | None = None) -> DataFrame:
     """The alert message of the latest run's anomalies (no row when there are none).
 
@@ -299,10 +323,17 @@ def macro_overlay(spark: SparkSession, root: str) -> DataFrame:
     return m.fct_macro_overlay(_tables(spark, root))
 
 
-def asof_join(spark: SparkSession, root: str) -> DataFrame:
-    """Each daily return row with the first catalog series' value as of its date."""
+def macro_overlay_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Daily returns with the six macro values as they were known on each date."""
+    t = _tables(spark, root)
+    fetches = _macro.parse_fetches(t.macro_payloads, t.macro_catalog, distinct=False)  # copies change no maximum
+    return _as_known(m.fct_daily_returns(t), fetches, t.macro_catalog)
+
+
+def asof_join(spark: SparkSession, root: str, series_id: str | None = None) -> DataFrame:
+    """Each daily return row with one series' value as of its date, by default the first catalog series'."""
     t = _tables(spark, root)
-    return asof_series(m.fct_daily_returns(t), m.stg_macro(t), _default_series(t))
+    return asof_series(m.fct_daily_returns(t), m.stg_macro(t), series_id or _default_series(t))
 
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:

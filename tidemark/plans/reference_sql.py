@@ -740,6 +740,114 @@ WHERE date >= ingest_date - 3 AND abs((close - prev_close) / prev_close) > 0.10
 QUALIFY row_number() OVER (PARTITION BY upper(trim(ticker)), date ORDER BY batch_id) = 1"""
 )
 
+_KNOWN_DAYS = [
+    f"(SELECT o.value FROM known o WHERE o.overlay_column = '{c}' AND o.date <= d.date AND o.made <= d.date "
+    f"ORDER BY o.date DESC, o.fetch_id DESC, o.pos DESC LIMIT 1) AS {c}"
+    for c in _OVERLAY_COLUMNS
+]
+MACRO_OVERLAY_AS_KNOWN = (
+    "WITH "
+    + RETURNS_CTE
+    + ",\n"
+    + MACRO_OBSERVATIONS_CTE
+    + """,
+fillers AS (SELECT overlay_column, min(series_id) AS series_id FROM macro_catalog GROUP BY overlay_column),
+known AS (
+    SELECT f.overlay_column, a.date, a.fetch_id, a.pos, CAST(a.extracted_at AS DATE) AS made, CAST(a.value AS DECIMAL(18,6)) AS value
+    FROM accepted_observations a JOIN fillers f ON f.series_id = a.series_id
+),
+by_day AS (SELECT d.date, """
+    + ", ".join(_KNOWN_DAYS)
+    + """ FROM (SELECT DISTINCT date FROM fct_daily_returns) d)
+SELECT r.date, r.ticker, r.close, r.daily_return, r.daily_return_pct, r.volume, k.* EXCLUDE (date)
+FROM fct_daily_returns r JOIN by_day k ON k.date = r.date"""
+)
+
+ADJUSTED_PRICES = f"""
+WITH delivered AS (
+    SELECT upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')) AS ticker, date, -1 AS batch_id, close AS place,
+           DATE '0001-01-01' AS made, {_nn("close")} AS close, coalesce({_nn("dividends")}, 0) AS dividend, coalesce({_nn("stock_splits")}, 0) AS split
+    FROM price_store
+    UNION ALL
+    SELECT upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')), TRY_CAST(substr(bar_time, 1, 10) AS DATE), batch_id, row_no,
+           ingest_date, {_nn("close")}, coalesce({_nn("dividends")}, 0), coalesce({_nn("stock_splits")}, 0)
+    FROM vendor_bars
+),
+events AS (SELECT DISTINCT ticker, date FROM delivered WHERE dividend <> 0 OR split <> 0),
+closes AS (
+    SELECT * FROM delivered WHERE close > 0 AND NOT isinf(close) AND date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ticker, date, batch_id ORDER BY place DESC) = 1
+),
+latest AS (SELECT * FROM closes QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY batch_id DESC) = 1),
+steps AS (
+    SELECT *, lead(date) OVER w AS next, lead(close) OVER w AS next_close, lead(made) OVER w AS next_made
+    FROM latest WINDOW w AS (PARTITION BY ticker ORDER BY date)
+),
+within AS (
+    SELECT a.ticker, a.date, b.date AS next, arg_max(a.close / b.close, a.batch_id) AS ratio
+    FROM closes a JOIN closes b ON a.ticker = b.ticker AND a.batch_id = b.batch_id AND a.date < b.date AND b.date < a.date + 40
+    GROUP BY ALL
+),
+corrections AS (
+    SELECT s.ticker, s.date, s.close,
+           CASE WHEN w.ratio IS NOT NULL AND EXISTS (
+               SELECT 1 FROM events e WHERE e.ticker = s.ticker AND e.date >= least(s.made, s.next_made) AND e.date < greatest(s.made, s.next_made)
+           ) THEN w.ratio * s.next_close / s.close ELSE 1 END AS correction
+    FROM steps s LEFT JOIN within w ON w.ticker = s.ticker AND w.date = s.date AND w.next = s.next
+)
+SELECT date, ticker, close,
+       close * product(correction) OVER (PARTITION BY ticker ORDER BY date DESC ROWS UNBOUNDED PRECEDING) AS adjusted_close
+FROM corrections"""
+
+PRICE_GAPS = (
+    "WITH "
+    + STAGED_PRICES_CTE
+    + """,
+watched AS (
+    SELECT ticker, upper(trim(ticker)) AS key, asset_class, listed_on,
+           least(coalesce(delisted_on, DATE '9999-12-31'), (SELECT max(ingest_date) FROM vendor_bars)) AS last_day
+    FROM watchlist
+),
+bars AS (SELECT DISTINCT date, ticker FROM stg_prices),
+dates AS (SELECT DISTINCT date FROM bars),
+expected AS (
+    SELECT w.asset_class, w.ticker, d.date, b.ticker IS NOT NULL AS present
+    FROM watched w JOIN dates d ON d.date BETWEEN w.listed_on AND w.last_day
+    LEFT JOIN bars b ON b.date = d.date AND b.ticker = w.key
+),
+sessions AS (
+    SELECT asset_class, date, row_number() OVER (PARTITION BY asset_class ORDER BY date) AS k
+    FROM expected GROUP BY asset_class, date HAVING 2 * count_if(present) >= count(*)
+),
+missing AS (
+    SELECT e.ticker, e.asset_class, e.date, s.k - row_number() OVER (PARTITION BY e.ticker ORDER BY e.date) AS run
+    FROM expected e JOIN sessions s ON s.asset_class = e.asset_class AND s.date = e.date WHERE NOT e.present
+)
+SELECT ticker, asset_class, min(date) AS first_missing, max(date) AS last_missing, CAST(count(*) AS BIGINT) AS missing_sessions
+FROM missing GROUP BY ticker, asset_class, run"""
+)
+
+UNUSUAL_MOVES = (
+    "WITH "
+    + RETURNS_CTE
+    + """,
+known AS (SELECT ticker, date, daily_return, date_trunc('month', date) AS month FROM fct_daily_returns WHERE daily_return IS NOT NULL),
+placed AS (
+    SELECT m.ticker, m.month, b.daily_return,
+           row_number() OVER (PARTITION BY m.ticker, m.month ORDER BY b.daily_return) AS place,
+           count(*) OVER (PARTITION BY m.ticker, m.month) AS n
+    FROM (SELECT DISTINCT ticker, month FROM known) m
+    JOIN known b ON b.ticker = m.ticker AND b.date < m.month AND b.date >= m.month - INTERVAL 12 MONTH
+),
+bounds AS (
+    SELECT ticker, month, n, min(daily_return) FILTER (100 * place >= n) AS low, min(daily_return) FILTER (100 * place >= 99 * n) AS high
+    FROM placed GROUP BY ticker, month, n HAVING n >= 30
+)
+SELECT k.date, k.ticker, k.daily_return, b.low, b.high, CAST(b.n AS BIGINT) AS base_count
+FROM known k JOIN bounds b ON b.ticker = k.ticker AND b.month = k.month
+WHERE k.daily_return < b.low OR k.daily_return > b.high"""
+)
+
 
 def reference_sql() -> dict[str, str]:
     """Job name to the query stating its result."""
@@ -786,6 +894,11 @@ def reference_sql() -> dict[str, str]:
         "price_revisions": PRICE_REVISIONS,
         "macro_vintages": MACRO_VINTAGES,
         "monthly_performance": MONTHLY_PERFORMANCE,
+        "upsert_latest_run": LOAD_RAW_PRICES,
+        "macro_overlay_as_known": MACRO_OVERLAY_AS_KNOWN,
+        "adjusted_prices": ADJUSTED_PRICES,
+        "price_gaps": PRICE_GAPS,
+        "unusual_moves": UNUSUAL_MOVES,
         "stream_price_alerts": PRICE_ALERTS,
         "stream_raw_prices": LOAD_RAW_PRICES,
         "stream_raw_macro": LOAD_RAW_MACRO,
