@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language_model, neighbours, packing, pages, pii, quality, repeats, simhash, token_counts
-from tidemark.llm.common import table
-from tidemark.llm.tokens import default_tokenizer
+from tidemark.llm import decontaminate, language_model, manifest, neighbours, packing, pages, pii, quality, repeats, simhash, token_counts
+from tidemark.llm import token_files, whitening
+from tidemark.llm.common import ascii_lower, table
+from tidemark.llm.tokens import default_tokenizer, word_tokenizer
 
 
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -68,3 +69,24 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without byte strings of 400 that occur elsewhere too."""
     return repeats.remove_repeats(table(spark, root, "documents"), length=400, keep_text=False).drop("kept")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along its table's four directions of largest variance, scaled to unit variance."""
+    found = whitening.whiten(table(spark, root, "embeddings"), components=4)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def documents_as_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place among the ids written to token files, with a checksum of what was read back."""
+    found = token_files.through_token_files(table(spark, root, "documents"), word_tokenizer(), end_id=1)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still holds once every fifth text has lost its capitals."""
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, ascii_lower("text")).otherwise(F.col("text"))
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    found = manifest.merkle_proofs(table(spark, root, "documents"), [*columns, "text"], [*columns, changed])
+    parts = F.array_join(F.transform("proof", lambda s: F.concat(s["before"], s["after"])), "")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(parts, 256).alias("proof_sha256"), "folded_root", "verified")
