@@ -19,7 +19,6 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -36,7 +35,7 @@ PART_IDS = 1 << 25
 RANKING = "ranking.npy"
 #: Bytes taken by each of the four ranks that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
-REMEMBERED = 1 << 19  # distinct words kept with their ids by a worker
+REMEMBERED = 1 << 18  # distinct words kept with their ids by a worker
 
 TOKENIZED = "doc_id long, n_tokens long, ids binary"
 MANIFEST = "part long, file int, name string, documents long, ids long"
@@ -103,7 +102,7 @@ class WordEncoder:
     """Token ids of whole texts, for tokenizers whose tokens never hold white space.
 
     ASCII white space then parts a text into words that do not influence each other, so a word
-    already met is not encoded again.
+    already met is not encoded again. Ids are bytes: two for each id where the vocabulary allows it.
     """
 
     def __init__(self, path: str):
@@ -112,16 +111,17 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, tuple[int, ...]] = {}
+        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str, end: bytes) -> bytes:
+        """The text's ids, then ``end``."""
         words = text.encode().split()
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({w for w in words if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = tuple(found.ids)
-        return list(chain.from_iterable(map(self.known.__getitem__, words)))
+        for word in set(words).difference(self.known):
+            self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+        return b"".join([*map(self.known.__getitem__, words), end])
 
 
 @lru_cache(maxsize=2)
@@ -132,13 +132,14 @@ def word_encoder(path: str) -> WordEncoder:
 
 
 def tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Each document's 32-bit ids, the end id last."""
+    """Each document's ids, the end id last."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            ids = [np.array([*encoder.encode(t), end_id], "<u4") for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(i) for i in ids], "ids": [i.tobytes() for i in ids]})
+            end = np.array([end_id], encoder.kind).tobytes()
+            ids = [encoder.encode(t, end) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(i) // len(end) for i in ids], "ids": ids})
 
     return texts(documents).mapInPandas(encode, TOKENIZED)
 
@@ -146,13 +147,13 @@ def tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 # -- Writing and reading ---------------------------------------------------------------------
 
 
-def id_ranking(rows: DataFrame) -> np.ndarray:
+def id_ranking(rows: DataFrame, kind: str) -> np.ndarray:
     """All ids that occur, most frequent first; as many as the vocabulary has at most."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, "int64")
         for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(batch["ids"]), "<u4"), minlength=len(total))
+            found = np.bincount(np.frombuffer(b"".join(batch["ids"]), kind), minlength=len(total))
             found[: len(total)] += total
             total = found
         seen = np.flatnonzero(total)
@@ -162,14 +163,14 @@ def id_ranking(rows: DataFrame) -> np.ndarray:
     return np.array([r["id"] for r in counts.orderBy(F.desc("n"), "id").collect()], "<u4")
 
 
-def write_token_files(rows: DataFrame, folder: str) -> DataFrame:
-    """Write tokenized documents (``doc_id, n_tokens, ids``) to ``folder`` in ascending order of ``doc_id``.
+def write_token_files(rows: DataFrame, folder: str, kind: str = "<u4") -> DataFrame:
+    """Write tokenized documents (``doc_id, n_tokens, ids``, the ids of numpy type ``kind``) to ``folder`` in ascending order of ``doc_id``.
 
     Returns the manifest: the files in order, with the documents and ids in each. A task that runs
     again writes files of its own, and only those of the run that counted are in the manifest, so
     lost executors and repeated attempts do no harm.
     """
-    ranking = id_ranking(rows)
+    ranking = id_ranking(rows, kind)
     system, path = file_system(folder)
     system.create_dir(path, recursive=True)
     with system.open_output_stream(posixpath.join(path, RANKING)) as f:
@@ -184,7 +185,7 @@ def write_token_files(rows: DataFrame, folder: str) -> DataFrame:
         with system.open_output_stream(posixpath.join(path, name)) as out:
 
             def flush() -> None:
-                write_block(out, doc_ids, lengths, places[np.frombuffer(b"".join(ids), "<u4")])
+                write_block(out, doc_ids, lengths, places[np.frombuffer(b"".join(ids), kind)])
                 for waiting in doc_ids, lengths, ids:
                     waiting.clear()
 
@@ -247,4 +248,4 @@ def through_token_files(documents: DataFrame, tokenizer: str, end_id: int, folde
     spark = documents.sparkSession
     folder = folder or new_run_folder(spark, "token-files")
     rows = stored(tokenized(documents, tokenizer, end_id), "token-files")
-    return read_token_files(spark, folder, write_token_files(rows, folder))
+    return read_token_files(spark, folder, write_token_files(rows, folder, word_encoder(tokenizer).kind))
