@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import identified, stored, texts
+from tidemark.llm.tokens import byte_alphabet
 from tidemark.plans.workspace import new_run_folder
 
 BLOCK_IDS = 1 << 20
@@ -35,7 +36,11 @@ PART_IDS = 1 << 25
 RANKING = "ranking.npy"
 #: Bytes taken by each of the four ranks that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
-REMEMBERED = 1 << 18  # distinct words kept with their ids by a worker
+#: Starts of special tokens, and characters that composition or lower-casing might change in other than the plain way.
+RARE = re.compile(r"[^\t-\r -~À-ÖØ-öø-įĲ-ſ]|<\|")
+RARE_WORD = re.compile(rf"[^\t-\r ]*(?:{RARE.pattern})[^\t-\r ]*")
+#: How the tokenizer parts other words, once in lower case.
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ\s]+")
 
 TOKENIZED = "doc_id long, n_tokens long, ids binary"
 MANIFEST = "part long, file int, name string, documents long, ids long"
@@ -99,29 +104,44 @@ def read_ranking(folder: str) -> np.ndarray:
 
 
 class WordEncoder:
-    """Token ids of whole texts, for tokenizers whose tokens never hold white space.
+    """Token ids of whole texts, for BPE tokenizers that lower-case and whose tokens never hold white space.
 
-    ASCII white space then parts a text into words that do not influence each other, so a word
-    already met is not encoded again. Ids are bytes: two for each id where the vocabulary allows it.
+    White space then parts a text into words that do not influence each other. Words of common Latin
+    letters, digits and punctuation go through a faster engine with the same vocabulary, in which a zero
+    byte stands for the end of a piece; all others go through the tokenizer library. Ids are bytes:
+    two for each id where the vocabulary allows it.
     """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, text: str, end: bytes) -> bytes:
-        """The text's ids, then ``end``."""
-        words = text.encode().split()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.kind).tobytes()
-        return b"".join([*map(self.known.__getitem__, words), end])
+        alphabet, end = byte_alphabet(), "</w>"
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = {}
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            if token not in special:
+                ranks[bytes(alphabet[c] for c in token.removesuffix(end)) + b"\0" * token.endswith(end)] = i
+        self.engine = tiktoken.Encoding("words", pat_str="[^\0]+\0", mergeable_ranks=ranks, special_tokens={})
+
+    def common(self, text: str) -> bytes:
+        ids = self.engine.encode_ordinary("\0".join([*PIECES.findall(text.lower()), ""]))
+        return np.array(ids, self.kind).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids."""
+        if not RARE.search(text):
+            return self.common(text)
+        found, at = [], 0
+        for word in RARE_WORD.finditer(text):
+            ids = self.tokenizer.encode(word.group(), add_special_tokens=False).ids
+            found += [self.common(text[at : word.start()]), np.array(ids, self.kind).tobytes()]
+            at = word.end()
+        return b"".join([*found, self.common(text[at:])])
 
 
 @lru_cache(maxsize=2)
@@ -138,7 +158,7 @@ def tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         encoder = word_encoder(tokenizer)
         for batch in batches:
             end = np.array([end_id], encoder.kind).tobytes()
-            ids = [encoder.encode(t, end) for t in batch["text"]]
+            ids = [encoder.encode(t) + end for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(i) // len(end) for i in ids], "ids": ids})
 
     return texts(documents).mapInPandas(encode, TOKENIZED)
