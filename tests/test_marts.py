@@ -177,7 +177,7 @@ def test_running_sums_agree_with_sliding_frames(spark):
 
     from pyspark.sql import Window
 
-    from tidemark.operators.rolling import _rolling_pair_stats
+    from tidemark.operators.rolling import rolling_pair_stats
 
     rnd = random.Random(17)
     rows = []
@@ -191,7 +191,7 @@ def test_running_sums_agree_with_sliding_frames(spark):
     df = spark.createDataFrame(rows, "k string, date date, x decimal(28,8), y decimal(28,8)")
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     legs = df.select("k", "date", F.when(both, F.col("x")).alias("x"), F.when(both, F.col("y")).alias("y"))
-    fast = {(r["k"], r["date"]): r["correlation_30d"] for r in _rolling_pair_stats(df, ["k"], 30).collect()}
+    fast = {(r["k"], r["date"]): r["correlation_30d"] for r in rolling_pair_stats(df, ["k"], 30).collect()}
     frame = Window.partitionBy("k").orderBy("date").rowsBetween(-29, 0)
     x, y = F.col("x").cast("double"), F.col("y").cast("double")
     corr = F.try_divide(F.covar_samp(x, y).over(frame), F.stddev_samp(x).over(frame) * F.stddev_samp(y).over(frame))

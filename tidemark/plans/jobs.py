@@ -42,6 +42,7 @@ from tidemark.plans import marts as _marts
 from tidemark.plans import models as m
 from tidemark.plans import refresh as _refresh
 from tidemark.plans import suites
+from tidemark.plans.changes import MartStore
 from tidemark.plans.workspace import new_run_folder, stored
 from tidemark.sources import landing as _landing
 from tidemark.sources import macro as _macro
@@ -344,6 +345,22 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
     return _marts.row_counts(models)
 
 
+def refresh_changed_marts(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Marts of all earlier runs, brought up to date with one run's data: rows removed and added per mart and date.
+
+    ``run`` is a run date, by default the latest; data of later runs stays out.
+    """
+    t = _tables(spark, root)
+    end = dt.date.fromisoformat(run) if run else t.latest_run_date()
+    store = MartStore(spark, new_run_folder(spark, "refresh_changed_marts"), t.macro_catalog)
+    earlier = lambda column: F.col(column) < F.lit(end)
+    observations = m.accepted_observations(t)
+    first = merge.stored_price_events(t.price_store).unionByName(merge.landed_price_events(t.vendor_bars.where(earlier("ingest_date"))))
+    store.refresh(first, observations.where(earlier("run_date")), end)
+    bars = t.vendor_bars.where(F.col("ingest_date") == F.lit(end))
+    return store.refresh(merge.landed_price_events(bars), observations.where(F.col("run_date") == F.lit(end)), end)
+
+
 def daily_refresh(
     spark: SparkSession, root: str, block: bool = False, sink: Callable[[str], object] | None = None
 ) -> DataFrame:
