@@ -32,6 +32,7 @@ from tidemark.operators.history import price_revisions as _revisions
 from tidemark.operators.merge import RAW_MACRO_COLUMNS, RAW_PRICE_COLUMNS
 from tidemark.operators.asof import macro_overlay as macro_overlay_of
 from tidemark.operators.asof import macro_overlay_as_known as _as_known
+from tidemark.operators.peers import closest_peers as _peers
 from tidemark.operators.performance import monthly_performance as _monthly
 from tidemark.operators.report import run_report as _report
 from tidemark.operators.rolling import correlation_vs_benchmark as _vs_benchmark
@@ -320,6 +321,12 @@ def rolling_correlation_pairs(spark: SparkSession, root: str) -> DataFrame:
     return rolling_correlation_of(stored(m.fct_daily_returns(t), "returns"), pairs=pairs)
 
 
+def closest_peers(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """The five tickers whose daily returns moved most closely with each ticker over the past year."""
+    t = _tables(spark, root)
+    return _peers(stored(m.fct_daily_returns(t), "returns"), as_of or t.latest_run_date())
+
+
 def macro_overlay(spark: SparkSession, root: str) -> DataFrame:
     return m.fct_macro_overlay(_tables(spark, root))
 

@@ -848,6 +848,38 @@ FROM known k JOIN bounds b ON b.ticker = k.ticker AND b.month = k.month
 WHERE k.daily_return < b.low OR k.daily_return > b.high"""
 )
 
+CLOSEST_PEERS = (
+    "WITH "
+    + RETURNS_CTE
+    + """,
+span AS (SELECT max(ingest_date) AS d FROM vendor_bars),
+single AS (
+    SELECT ticker, date, CAST(max(daily_return) AS DOUBLE) AS r FROM fct_daily_returns, span
+    WHERE daily_return IS NOT NULL AND date > d - INTERVAL 12 MONTH AND date <= d
+    GROUP BY ticker, date HAVING count(*) = 1
+),
+pairs AS (
+    SELECT a.ticker, b.ticker AS peer, count(*) AS n, covar_samp(a.r, b.r) AS c, stddev_samp(a.r) * stddev_samp(b.r) AS s
+    FROM single a JOIN single b ON a.date = b.date AND a.ticker <> b.ticker GROUP BY ALL HAVING count(*) >= 30
+)
+SELECT ticker, peer, round(c / s, 4) AS correlation, CAST(n AS BIGINT) AS shared_dates
+FROM pairs WHERE s > 0 QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY c / s DESC, peer) <= 5"""
+)
+
+# Consecutive run dates on which a ticker was expected and missing, without the latest run date, which is still open.
+MISSING_TICKERS = (
+    LOAD_COMPLETENESS.replace("WITH run_dates", "WITH missing AS (WITH run_dates", 1)
+    + """
+),
+runs AS (SELECT ingest_date, row_number() OVER (ORDER BY ingest_date) AS run FROM (SELECT DISTINCT ingest_date FROM vendor_bars)),
+placed AS (
+    SELECT m.*, r.run - row_number() OVER (PARTITION BY ticker ORDER BY r.run) AS streak, r.run
+    FROM missing m JOIN runs r ON r.ingest_date = m.ingest_date
+    WHERE r.run < (SELECT max(run) FROM runs)
+)
+SELECT ingest_date, ticker, row_number() OVER (PARTITION BY ticker, streak ORDER BY run) AS missed_runs FROM placed"""
+)
+
 
 def reference_sql() -> dict[str, str]:
     """Job name to the query stating its result."""
@@ -894,6 +926,8 @@ def reference_sql() -> dict[str, str]:
         "price_revisions": PRICE_REVISIONS,
         "macro_vintages": MACRO_VINTAGES,
         "monthly_performance": MONTHLY_PERFORMANCE,
+        "closest_peers": CLOSEST_PEERS,
+        "stream_missing_tickers": MISSING_TICKERS,
         "upsert_latest_run": LOAD_RAW_PRICES,
         "macro_overlay_as_known": MACRO_OVERLAY_AS_KNOWN,
         "adjusted_prices": ADJUSTED_PRICES,
