@@ -25,6 +25,8 @@ from tidemark.llm.common import NO_ID, identified, stored, texts
 from tidemark.llm.exchange import ASKED, answer, answers, ask, block_count, mixed, packed, unpacked
 
 SHARD_TOKENS = 2_500_000
+#: Tokens scored at a time, so that only a few arrays are as long as a shard.
+SLICE = 250_000
 WORDS, BIGRAMS = 0, 1
 #: Ends every text, and is the state before its first word. No word holds a space.
 END = b" "
@@ -39,12 +41,11 @@ def held_out(doc_id: int) -> bool:
     return doc_id != NO_ID and zlib.crc32(str(doc_id).encode()) % 7 == 2
 
 
-def bigrams(tokens: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct bigram hashes of a shard and each token's place among them."""
-    own = hashes[tokens]
-    before = np.empty_like(own)
-    before[1:], before[0] = own[:-1], hashes[0]
-    return np.unique(mixed(before, own), return_inverse=True)
+def pair_hashes(tokens: np.ndarray, hashes: np.ndarray, start: int = 0, stop: int | None = None) -> np.ndarray:
+    """Hash of each token in a stretch of a shard together with the one before it; the end precedes the first."""
+    own = hashes[tokens[start:stop]]
+    before = hashes[tokens[start - 1 : stop][: len(own)]] if start else np.concatenate([hashes[:1], own[:-1]])
+    return mixed(before, own)
 
 
 class Shard:
@@ -80,7 +81,7 @@ class Shard:
         yield self.name, -1, 0, None, None, *data
         counts = np.bincount(tokens[learned], minlength=len(hashes))
         sort = np.argsort(hashes)
-        pairs, at = bigrams(tokens, hashes)
+        pairs, at = np.unique(pair_hashes(tokens, hashes), return_inverse=True)
         for kind, keys, n in (WORDS, hashes[sort], counts[sort]), (BIGRAMS, pairs, np.bincount(at[learned], minlength=len(pairs))):
             for row in ask(self.name, kind, keys, n, blocks):
                 yield *row, None, None, None, None
@@ -112,12 +113,19 @@ def traverse(shard: pd.Series, slice_: pd.DataFrame, total: int, distinct: int,
     docs, lengths, tokens, hashes = (unpacked(shard[c]) for c in ("docs", "lengths", "tokens", "hashes"))
     seen = np.empty(len(hashes))
     seen[np.argsort(hashes)] = answers(slice_, WORDS)
-    _, at = bigrams(tokens, hashes)
-    arcs = answers(slice_, BIGRAMS)[at].astype("float64")
+    keys, arcs = np.unique(pair_hashes(tokens, hashes)), answers(slice_, BIGRAMS)
     anywhere = (seen + 1) / (total + distinct + 1)
-    state = np.concatenate([[0], tokens[:-1]])  # the end of one text is the state before the next
-    failure = backoff / (seen[state] + backoff)
-    followed = np.where(arcs > 0, arcs / (seen[state] + backoff), 0) + failure * anywhere[tokens]
+    logs = np.log10(anywhere)
+    followed = np.empty(len(tokens))
+    for start in range(0, len(tokens), SLICE):
+        own = tokens[start : start + SLICE]
+        # The end of one text is the state before the next.
+        state = tokens[start - 1 : start - 1 + len(own)] if start else np.concatenate([np.zeros(1, tokens.dtype), own[:-1]])
+        count = arcs[np.searchsorted(keys, pair_hashes(tokens, hashes, start, start + SLICE))].astype("float64")
+        failure = backoff / (seen[state] + backoff)
+        reached = np.where(count > 0, count / (seen[state] + backoff), 0) + failure * anywhere[own]
+        followed[start : start + SLICE] = np.log10(reached)
+    del keys, arcs
     starts = np.cumsum(lengths, dtype="int64") - lengths
     add = lambda values: np.add.reduceat(values, starts)
     return pd.DataFrame(
@@ -127,8 +135,8 @@ def traverse(shard: pd.Series, slice_: pd.DataFrame, total: int, distinct: int,
             "n_tokens": lengths.astype("int64"),
             "n_known": add((seen[tokens] > 0).astype("int64")),
             "train_tokens": total,
-            "base_score": add(np.log10(anywhere)[tokens]),
-            "score": add(np.log10(followed)),
+            "base_score": add(logs[tokens]),
+            "score": add(followed),
         }
     )
 

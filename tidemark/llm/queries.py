@@ -68,7 +68,7 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without byte strings of 400 that occur elsewhere too."""
-    return repeats.remove_repeats(table(spark, root, "documents"), length=400, keep_text=False).drop("kept")
+    return repeats.remove_repeats(table(spark, root, "documents"), length=400).withColumnRenamed("kept", "text")
 
 
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
