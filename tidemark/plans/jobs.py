@@ -34,10 +34,12 @@ from tidemark.operators.asof import macro_overlay as macro_overlay_of
 from tidemark.operators.asof import macro_overlay_as_known as _as_known
 from tidemark.operators.peers import closest_peers as _peers
 from tidemark.operators.performance import monthly_performance as _monthly
+from tidemark.operators.returns import daily_returns as daily_returns_of
 from tidemark.operators.report import run_report as _report
 from tidemark.operators.rolling import correlation_vs_benchmark as _vs_benchmark
 from tidemark.operators.rolling import rolling_correlation as rolling_correlation_of
 from tidemark.operators.rolling import rolling_volatility as rolling_volatility_of
+from tidemark.operators.staging import stage_prices as stage_prices_of
 from tidemark.operators.unusual import unusual_moves as _unusual
 from tidemark.plans import marts as _marts
 from tidemark.plans import models as m
@@ -348,7 +350,8 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild staging and the four marts; rows written per table."""
     t = _tables(spark, root)
     run = new_run_folder(spark, "build_marts")
-    models = _marts.build_marts(spark, m.raw_prices(t), m.raw_macro(t), t.macro_catalog, f"{run}/marts")
+    raw_prices, raw_macro = stored(m.raw_prices(t), "raw_prices"), stored(m.raw_macro(t), "raw_macro")
+    models = _marts.build_marts(spark, raw_prices, raw_macro, t.macro_catalog, f"{run}/marts")
     return _marts.row_counts(models)
 
 
@@ -415,13 +418,13 @@ def validation_summary(spark: SparkSession, root: str, block: bool = False) -> D
 
 
 def validate_model_contracts(spark: SparkSession, root: str) -> DataFrame:
-    """The 43 declared model tests. Returns are checkpointed once (to the session's
-    checkpoint folder) and the three marts built on them read the checkpoint."""
+    """The 43 declared model tests. Raw tables and returns are written once and read by all that builds on them."""
     t = _tables(spark, root)
-    stg_macro = m.stg_macro(t)
-    returns = m.fct_daily_returns(t).checkpoint()
+    stg_prices = stage_prices_of(stored(m.raw_prices(t), "raw_prices"))
+    stg_macro = stored(m.stg_macro(t), "stg_macro")
+    returns = stored(daily_returns_of(stg_prices), "returns")
     models = {
-        "stg_prices": m.stg_prices(t),
+        "stg_prices": stg_prices,
         "stg_macro": stg_macro,
         "fct_daily_returns": returns,
         "fct_volatility": rolling_volatility_of(returns),
