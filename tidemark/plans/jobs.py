@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import bar_date, normalize_ticker
-from tidemark.operators import merge
+from tidemark.operators import limits, merge
 from tidemark.operators import quality as q
 from tidemark.operators.adjusted import adjusted_prices as _adjusted
 from tidemark.operators.anomalies import anomaly_digest as _digest
@@ -195,10 +195,11 @@ def price_history(
     return _prices.price_history(m.raw_prices(t), ticker or _default_ticker(t), period, as_of=end)
 
 
-def price_history_bulk(spark: SparkSession, root: str) -> DataFrame:
-    """Every watch-list ticker's bars over the default period; bad tickers dropped whole."""
+def price_history_bulk(spark: SparkSession, root: str, period: str = _prices.DEFAULT_PERIOD, as_of: str | None = None) -> DataFrame:
+    """Every watch-list ticker's bars over a period ending at ``as_of``; bad tickers dropped whole."""
     t = _tables(spark, root)
-    return _prices.price_history_bulk(m.raw_prices(t), t.watchlist, as_of=t.latest_run_date())
+    end = dt.date.fromisoformat(as_of) if as_of else t.latest_run_date()
+    return _prices.price_history_bulk(m.raw_prices(t), t.watchlist, period, as_of=end)
 
 
 def price_history_bulk_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -435,6 +436,15 @@ def validate_model_contracts(spark: SparkSession, root: str) -> DataFrame:
     return suites.validate_model_contracts(models, contracts)
 
 
+def validate_column_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the raw tables fit the column sizes declared for them."""
+    t = _tables(spark, root)
+    prices = ["open", "high", "low", "close", "dividends", "stock_splits"]
+    return limits.column_limits("raw_prices", m.raw_prices(t), limits.PRICE_LENGTHS, prices).unionByName(
+        limits.column_limits("raw_macro", m.raw_macro(t), limits.MACRO_LENGTHS, ["value"])
+    )
+
+
 def _single_rule_report(table: DataFrame, rules: list[q.Rule]) -> DataFrame:
     return q.run_suite("rule", table, rules).select("column", "row_count", "unexpected_count", "success")
 

@@ -881,6 +881,31 @@ SELECT ingest_date, ticker, row_number() OVER (PARTITION BY ticker, streak ORDER
 )
 
 
+def _limit(table: str, check: str, column: str, wrong: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{check}' AS \"check\", '{column}' AS \"column\", CAST(count(*) AS BIGINT) AS row_count, "
+        f"CAST(count_if({wrong}) AS BIGINT) AS unexpected_count, count_if({wrong}) = 0 AS success FROM {table}"
+    )
+
+
+VALIDATE_COLUMN_LIMITS = (
+    "WITH "
+    + RAW_PRICES_CTE
+    + ",\n"
+    + MACRO_OBSERVATIONS_CTE
+    + "\n"
+    + "\nUNION ALL ".join(
+        [
+            _limit("raw_prices", "too_long", "ticker", "length(ticker) > 20"),
+            *[_limit("raw_prices", "out_of_range", c, f"abs({c}) >= 1e12") for c in ["open", "high", "low", "close", "dividends", "stock_splits"]],
+            _limit("raw_macro", "too_long", "series_id", "length(series_id) > 20"),
+            _limit("raw_macro", "too_long", "metric_name", "length(metric_name) > 100"),
+            _limit("raw_macro", "out_of_range", "value", "abs(value) >= 1e12"),
+        ]
+    )
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to the query stating its result."""
     return {
@@ -926,6 +951,7 @@ def reference_sql() -> dict[str, str]:
         "price_revisions": PRICE_REVISIONS,
         "macro_vintages": MACRO_VINTAGES,
         "monthly_performance": MONTHLY_PERFORMANCE,
+        "validate_column_limits": VALIDATE_COLUMN_LIMITS,
         "closest_peers": CLOSEST_PEERS,
         "stream_missing_tickers": MISSING_TICKERS,
         "upsert_latest_run": LOAD_RAW_PRICES,

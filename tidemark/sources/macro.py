@@ -56,9 +56,7 @@ def parse_fetches(payloads: DataFrame, catalog: DataFrame, distinct: bool = True
     sequence and values.
     """
     fetches = payloads.dropDuplicates(["fetch_id"]) if distinct else payloads
-    names = (
-        catalog.select(F.col("series_id").alias("_catalog_id"), "metric_name")
-    )
+    names = catalog.select(F.col("series_id").alias("_catalog_id"), "metric_name")
     parsed = fetches.join(names, fetches["series_id"] == names["_catalog_id"], "left").select(
         "fetch_id",
         "series_id",
