@@ -45,7 +45,7 @@ def scale(request, data_dir):
 LARGER_SCALE_JOBS = {
     "load_raw_prices", "load_raw_macro", "daily_returns", "rolling_volatility", "rolling_correlation",
     "correlation_vs_benchmark", "macro_overlay", "validate_model_contracts", "land_macro_payloads",
-    "macro_overlay_as_known", "adjusted_prices", "price_gaps", "unusual_moves", "closest_peers",
+    "macro_overlay_as_known", "adjusted_prices", "price_gaps", "unusual_moves", "closest_peers", "macro_sensitivity",
 }
 
 

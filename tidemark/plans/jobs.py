@@ -39,6 +39,7 @@ from tidemark.operators.report import run_report as _report
 from tidemark.operators.rolling import correlation_vs_benchmark as _vs_benchmark
 from tidemark.operators.rolling import rolling_correlation as rolling_correlation_of
 from tidemark.operators.rolling import rolling_volatility as rolling_volatility_of
+from tidemark.operators.sensitivity import macro_sensitivity as _sensitivity
 from tidemark.operators.staging import stage_prices as stage_prices_of
 from tidemark.operators.unusual import unusual_moves as _unusual
 from tidemark.plans import marts as _marts
@@ -341,6 +342,13 @@ def macro_overlay_as_known(spark: SparkSession, root: str) -> DataFrame:
     return _as_known(m.fct_daily_returns(t), fetches, t.macro_catalog)
 
 
+def macro_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each ticker's monthly return moves with monthly changes of the main macro series."""
+    t = _tables(spark, root)
+    performance = stored(_monthly(m.stg_prices(t)), "monthly_performance")
+    return _sensitivity(performance, m.stg_macro(t), t.macro_catalog.where("overlay_column is not null"))
+
+
 def asof_join(spark: SparkSession, root: str, series_id: str | None = None) -> DataFrame:
     """Each daily return row with one series' value as of its date, by default the first catalog series'."""
     t = _tables(spark, root)

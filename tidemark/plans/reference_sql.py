@@ -880,6 +880,29 @@ placed AS (
 SELECT ingest_date, ticker, row_number() OVER (PARTITION BY ticker, streak ORDER BY run) AS missed_runs FROM placed"""
 )
 
+MACRO_SENSITIVITY = (
+    MONTHLY_PERFORMANCE.replace("WITH", "WITH performance AS (WITH", 1)
+    + "\n),\n"
+    + MACRO_OBSERVATIONS_CTE
+    + """,
+levels AS (
+    SELECT m.month, c.series_id,
+           (SELECT CAST(value AS DECIMAL(18,6)) FROM raw_macro r WHERE r.series_id = c.series_id AND r.date <= last_day(m.month) ORDER BY date DESC LIMIT 1)
+           - (SELECT CAST(value AS DECIMAL(18,6)) FROM raw_macro r WHERE r.series_id = c.series_id AND r.date < m.month ORDER BY date DESC LIMIT 1) AS change
+    FROM (SELECT DISTINCT month FROM performance) m, macro_catalog c WHERE c.overlay_column IS NOT NULL
+),
+met AS (
+    SELECT p.ticker, l.series_id, CAST(l.change AS DOUBLE) AS x, CAST(p.return_pct AS DOUBLE) AS y
+    FROM performance p JOIN performance b ON b.ticker = p.ticker AND b.month = p.month - INTERVAL 1 MONTH
+    JOIN levels l ON l.month = p.month
+    WHERE p.return_pct IS NOT NULL AND l.change IS NOT NULL
+)
+SELECT ticker, series_id, CAST(count(*) AS BIGINT) AS months,
+       CASE WHEN min(x) < max(x) THEN covar_samp(x, y) / var_samp(x) END AS slope,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN round(covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)), 4) END AS correlation
+FROM met GROUP BY ticker, series_id HAVING count(*) >= 12"""
+)
+
 
 def _limit(table: str, check: str, column: str, wrong: str) -> str:
     return (
@@ -952,6 +975,7 @@ def reference_sql() -> dict[str, str]:
         "macro_vintages": MACRO_VINTAGES,
         "monthly_performance": MONTHLY_PERFORMANCE,
         "validate_column_limits": VALIDATE_COLUMN_LIMITS,
+        "macro_sensitivity": MACRO_SENSITIVITY,
         "closest_peers": CLOSEST_PEERS,
         "stream_missing_tickers": MISSING_TICKERS,
         "upsert_latest_run": LOAD_RAW_PRICES,
