@@ -36,9 +36,11 @@ def by_id(frame, key="doc_id"):
     return {r[key]: r for r in frame.collect()}
 
 
-def test_repeated_strings_match_brute_force(spark):
-    length, base = 40, prose(2, 60)
-    rows = [*ODD, (10, base), (11, "x" + base[30:200] + "y"), (12, "ab" * 100), (13, "z" * 39), (14, prose(3, 50) + base[:60])]
+@pytest.mark.parametrize("length", [40, 400])
+def test_repeated_strings_match_brute_force(spark, length):
+    times = length // 40
+    base = prose(2, 60 * times)
+    rows = [*ODD, (10, base), (11, "x" + base[30 * times : 200 * times] + "y"), (12, "ab" * 100 * times), (13, "z" * (length - 1)), (14, prose(3, 50) + base[: 60 * times])]
     data = [(i, (t or "").encode()) for i, t in rows]
     seen = Counter(d[s : s + length] for _, d in data for s in range(len(d) - length + 1))
     expected = []
