@@ -1,12 +1,15 @@
 """Approximate nearest neighbours by multiprobe p-stable hashing.
 
 A table hashes a vector to a bucket by a few Gaussian projections, each cut into steps. A
-neighbour of a query falls into the query's bucket or one nearby, with a probability that
-follows from where the query lies within its steps. Buckets are visited from the likeliest on
-until enough probability is covered; what the tables find is merged and ranked by exact distance.
-
-Queries are taken in blocks of bounded size against the whole index, so no pair of a query and
-a vector ever becomes a row unless it is among the nearest of its batch.
+neighbour of a query falls into the query's bucket or one nearby, with a chance that follows from
+its distance and from where the query lies within its steps. A first look into the likeliest
+buckets bounds how far away a query's neighbours can be. Buckets are then visited by descending
+chance until a neighbour at that bound is found with the wanted probability, so queries in dense
+and in sparse regions are served alike. What the tables find is merged and ranked by exact distance.
+
+Queries meet vectors in a join on the bucket. Full buckets are cut into slices on both sides, and
+each slice returns only the nearest vectors of its queries. Of equal vectors only the smallest ids
+can be among the nearest, so no more of them are indexed, and equal queries are searched once.
 """
 
 from __future__ import annotations
@@ -16,18 +19,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored
 
-TABLES, PROJECTIONS = 4, 6
-#: Steps are this many typical neighbour distances wide; buckets up to two steps away count.
-WIDTH, REACH = 1.4, 2
-#: Probability covered in each table; together the tables then find about 96% of neighbours.
-COVERED = 0.55
-SAMPLE_ROWS, QUERY_BLOCK, CHUNK = 2000, 2000, 128
+TABLES = 2
+#: Steps are this many typical neighbour distances wide.
+WIDTH = 2.0
+#: Chance of meeting a neighbour in each table; both together find 96% of those at the bound.
+COVERED = 0.8
+#: Vectors that a bucket should hold; the number of projections follows from it.
+BUCKET, MOST_PROJECTIONS = 2000, 32
+#: Buckets of the first look, and the most that a query visits in a table; beyond, it is compared with all vectors.
+FIRST, MOST_BUCKETS = 4, 2048
+SAMPLE_ROWS, SLICE, CHUNK = 2000, 4096, 256
 FOUND = "query_id long, vec_id long, score double"
+RESULT = "query_id long, rank int, vec_id long, score double"
 
 
 def usable(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -42,135 +51,173 @@ def matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype("float64")
 
 
+def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Euclidean distances between all rows of two small blocks, up to rounding."""
+    return np.sqrt(np.clip((a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T, 0, None))
+
+
 class Hashes:
-    """The projections of all tables, scaled to the typical distance of a neighbour."""
+    """The tables' projections, with steps as wide as a sample of the vectors asks for."""
 
-    def __init__(self, sample: np.ndarray, k: int):
+    def __init__(self, sample: np.ndarray, count: int, k: int):
         draw = np.random.default_rng(17)
-        inner = (sample**2).sum(1)
-        apart = np.sqrt(np.clip(inner[:, None] + inner - 2 * sample @ sample.T, 0, None))
-        near = np.sort(apart, axis=1)[:, min(k, len(sample) - 1)]
-        self.distance = float(np.median(near)) or float(near.max()) or 1.0
-        self.axes = draw.normal(size=(sample.shape[1], TABLES * PROJECTIONS)) / (WIDTH * self.distance)
-        self.shift = draw.uniform(size=TABLES * PROJECTIONS)
+        self.sample, self.k = sample, k
+        near = self.bound(sample)
+        near = near[np.isfinite(near) & (near > 0)]
+        self.width = WIDTH * (float(np.median(near)) if len(near) else 1.0)
+        self.axes = draw.normal(size=(sample.shape[1], TABLES, MOST_PROJECTIONS)) / self.width
+        self.shift = draw.uniform(size=(TABLES, MOST_PROJECTIONS))
+        self.mix = draw.integers(1 << 61, size=(TABLES, MOST_PROJECTIONS)) * 2 + 1
+        # Chance that two vectors share a step, which each further projection multiplies.
+        steps = np.floor(self.place(sample)).reshape(len(sample), -1).T
+        shared = np.mean([((np.unique(s, return_counts=True)[1] / len(sample)) ** 2).sum() for s in steps])
+        wanted = math.log(max(count / BUCKET, 1)) / -math.log(min(shared, 0.99))
+        self.projections = min(max(math.ceil(wanted), 1), MOST_PROJECTIONS)
+
+    def bound(self, vectors: np.ndarray) -> np.ndarray:
+        """How far the ``k`` nearest vectors lie at most, as the sample alone shows."""
+        if len(self.sample) < self.k:
+            return np.full(len(vectors), np.inf)
+        return np.concatenate([np.partition(distances(vectors[a : a + CHUNK], self.sample), self.k - 1, axis=1)[:, self.k - 1] for a in range(0, len(vectors), CHUNK)])
 
     def place(self, vectors: np.ndarray) -> np.ndarray:
-        """Positions along all projections, in steps; the floor is the bucket."""
-        return vectors @ self.axes + self.shift
-
-    def visited(self, place: np.ndarray) -> np.ndarray:
-        """For each table, which nearby buckets a query visits, by descending chance of success."""
+        """Positions along all projections, in steps."""
+        return np.tensordot(vectors, self.axes, 1) + self.shift
+
+    def buckets(self, place: np.ndarray) -> np.ndarray:
+        """Each vector's bucket in each table."""
+        steps = np.floor(place[..., : self.projections]).astype("int64")
+        return (steps * self.mix[:, : self.projections]).sum(-1) + np.arange(1, TABLES + 1)
+
+    def visited(self, place: np.ndarray, distance: float, first: bool) -> list[int]:
+        """Buckets to visit around one query, in each table by descending chance of success.
+
+        None where more than ``MOST_BUCKETS`` would be needed to find a neighbour at ``distance``.
+        """
+        spread = max(distance / self.width, 1e-9)
+        if spread > MOST_PROJECTIONS:
+            return []
+        steps = np.arange(-math.ceil(4 * spread) - 1, math.ceil(4 * spread) + 2)
         normal = np.vectorize(lambda x: 0.5 * (1 + math.erf(x / math.sqrt(2))))
-        edges = np.arange(-REACH, REACH + 2) - (place - np.floor(place))[:, None]
-        chance = np.diff(normal(edges * WIDTH), axis=1).reshape(TABLES, PROJECTIONS, -1)
         out = []
-        for table in chance:
-            joint = table[0]
-            for one in table[1:]:
-                joint = np.multiply.outer(joint, one).ravel()
-            order = np.argsort(-joint, kind="stable")
-            visit = np.zeros(len(joint), bool)
-            visit[order[: np.searchsorted(np.cumsum(joint[order]), COVERED) + 1]] = True
-            out.append(visit)
-        return np.stack(out)
-
-
-def reached(buckets: np.ndarray, own: np.ndarray, visits: np.ndarray) -> np.ndarray:
-    """Which vectors (columns) lie in a bucket that each query (rows) visits in some table."""
-    found = np.zeros((len(own), len(buckets)), bool)
-    side = 2 * REACH + 1
-    for t in range(TABLES):
-        code, near = np.zeros(found.shape, "int32"), np.ones(found.shape, bool)
-        for j in range(t * PROJECTIONS, (t + 1) * PROJECTIONS):
-            step = buckets[None, :, j] - own[:, None, j] + REACH
-            near &= (step >= 0) & (step < side)
-            code = code * side + np.clip(step, 0, side - 1)
-        found |= near & np.take_along_axis(visits[:, t], code, axis=1)
-    return found
-
-
-def nearest(ids: np.ndarray, vectors: np.ndarray, queries: tuple, allowed: np.ndarray | None, k: int) -> list[tuple]:
-    """The ``k`` nearest allowed vectors of each query, by exact distance and then id."""
-    query_ids, query = queries
-    rough = (query**2).sum(1)[:, None] + (vectors**2).sum(1) - 2 * query @ vectors.T
-    rough[query_ids[:, None] == ids] = np.inf
-    if allowed is not None:
-        rough[~allowed] = np.inf
-    limit = np.partition(rough, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
-    slack = 1e-9 * (1 + (query**2).sum(1) + (vectors**2).sum(1).max())  # rounding of the rough distances
-    rows = []
-    for i, query_id in enumerate(query_ids):
-        at = np.nonzero((rough[i] <= limit[i] + slack[i]) & np.isfinite(rough[i]))[0]
-        exact = np.sqrt(((vectors[at] - query[i]) ** 2).sum(1))
-        best = np.lexsort((ids[at], exact))[:k]
-        rows += zip([query_id] * len(best), ids[at][best], exact[best])
-    return rows
-
-
-def search(index: DataFrame, queries: DataFrame, hashes: Hashes, k: int, everything: bool = False) -> DataFrame | None:
-    """Nearest vectors of all queries, a block of queries at a time; None without queries."""
-    blocks = -(-queries.count() // QUERY_BLOCK)
-    found = None
-    for block in range(blocks):
-        part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas()  # about QUERY_BLOCK rows
-        if part.empty:
-            continue
-        ids, vectors = part["vec_id"].to_numpy(), matrix(part["vector"])
-        places = hashes.place(vectors)
-        visits = None if everything else np.stack([hashes.visited(p) for p in places])
-        sent = index.sparkSession.sparkContext.broadcast((ids, vectors, np.floor(places).astype("int32"), visits))
-
-        def look(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
-            ids, vectors, own, visits = sent.value
-            for batch in batches:
-                there, those = batch["vec_id"].to_numpy(), matrix(batch["vector"])
-                buckets = np.stack(batch["buckets"].to_numpy())
-                rows = []
-                for a in range(0, len(ids), CHUNK):
-                    some = slice(a, a + CHUNK)
-                    allowed = None if visits is None else reached(buckets, own[some], visits[some])
-                    rows += nearest(there, those, (ids[some], vectors[some]), allowed, k)
-                yield pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
-
-        one = index.mapInPandas(look, FOUND)
-        found = one if found is None else found.unionByName(one)
-    return found
-
-
-def best(found: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest of each query over all batches, ranked from 1."""
+        for own, bucket, mix in zip(place[:, : self.projections], self.buckets(place[None])[0], self.mix):
+            edges = np.append(steps, steps[-1] + 1) - (own - np.floor(own))[:, None]
+            joint, keys = np.ones(1), np.array([bucket])
+            for chance, factor in zip(np.diff(normal(edges / spread), axis=1), mix):
+                # The best buckets start with the best steps, so the others can go at once.
+                joint, keys = np.multiply.outer(joint, chance).ravel(), np.add.outer(keys, steps * factor).ravel()
+                best = np.argsort(-joint, kind="stable")[:MOST_BUCKETS]
+                joint, keys = joint[best], keys[best]
+            needed = int(np.searchsorted(np.cumsum(joint), COVERED)) + 1
+            if needed > len(joint) and not first:
+                return []
+            out += keys[: FIRST if first else needed].tolist()
+        return out
+
+
+def compare(k: int):
+    """The ``k`` nearest vectors of each query in one slice of a bucket, by exact distance and then id."""
+
+    def rows(table: pa.Table, key: str) -> tuple[np.ndarray, np.ndarray]:
+        vectors = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        return table[key].to_numpy(), vectors.reshape(table.num_rows, -1)
+
+    def look(asking: pa.Table, there: pa.Table) -> pa.Table:
+        found: list[tuple] = [(np.array([], "int64"), np.array([], "int64"), np.array([], "float64"))]
+        if asking.num_rows and there.num_rows:
+            (query_ids, queries), (ids, vectors) = rows(asking, "query_id"), rows(there, "vec_id")
+            last = min(k, len(ids)) - 1
+            for a in range(0, len(queries), CHUNK):
+                some = queries[a : a + CHUNK]
+                rough = distances(some, vectors) ** 2
+                slack = 1e-9 * (1 + (some**2).sum(1) + (vectors**2).sum(1).max())  # rounding of the rough distances
+                limit = np.partition(rough, last, axis=1)[:, last] + slack
+                for i, query in enumerate(some):
+                    at = np.nonzero(rough[i] <= limit[i])[0]
+                    exact = np.sqrt(((vectors[at] - query) ** 2).sum(1))
+                    best = np.lexsort((ids[at], exact))[:k]
+                    found.append((np.full(len(best), query_ids[a + i]), ids[at][best], exact[best]))
+        return pa.table([np.concatenate(c) for c in zip(*found)], names=["query_id", "vec_id", "score"])
+
+    return look
+
+
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of each query, ranked from 1."""
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def search(index: DataFrame, probes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest vectors of each query among ``index(bucket, vec_id, vector)``.
+
+    ``probes(bucket, query_id)`` says which buckets each of ``queries(query_id, vector)`` visits.
+    """
+    parts = lambda rows, name: rows.groupBy("bucket").agg(F.ceil(F.count("*") / SLICE).alias(name))
+    sizes = stored(parts(index, "slices").join(parts(probes, "blocks"), "bucket"), "buckets")
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda key, n: F.pmod(F.xxhash64(key), F.col(n))
+    there = index.join(sizes, "bucket").select("bucket", own("vec_id", "slices").alias("slice"), each("blocks").alias("block"), "vec_id", "vector")
+    asking = probes.join(sizes, "bucket").select("bucket", each("slices").alias("slice"), own("query_id", "blocks").alias("block"), "query_id")
+    piece = ["bucket", "slice", "block"]
+    found = asking.join(queries, "query_id").groupBy(*piece).cogroup(there.groupBy(*piece)).applyInArrow(compare(k), FOUND)
+    return stored(ranked(found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), k), "neighbours")
+
+
 def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
     """The ``k`` nearest vectors of every row whose vec_id is divisible by ``every``.
 
     Distances are Euclidean and exact; ties go to the smaller vec_id; a row never finds its own
-    vec_id. A query for which the hash tables give fewer than ``k`` vectors is searched
-    exhaustively, so it gets all there are. Null, zero and non-finite vectors take no part, nor
-    do vectors of another length than most of the sample. An empty table gives an empty result.
+    vec_id, and repeated rows count once. A query that would have to visit too many buckets, or
+    for which the tables give fewer than ``k`` others, is compared with all vectors, slice by
+    slice. Null, zero and non-finite vectors take no part, nor do vectors of another length than
+    most of the sample. An empty table gives an empty result.
     """
     rows = usable(vectors)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()
     if sample.empty:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return vectors.sparkSession.createDataFrame([], RESULT)
     width = int(sample["vector"].map(len).mode()[0])
-    hashes = Hashes(matrix(sample["vector"][sample["vector"].map(len) == width]), k)
+    rows = rows.where(F.size("vector") == width)
+    wanted = k + 1  # a query also finds itself
+    hashes = Hashes(matrix(sample["vector"][sample["vector"].map(len) == width]), rows.count(), wanted)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(buckets=list(np.floor(hashes.place(matrix(batch["vector"]))).astype("int32")))
-
-    index = stored(rows.where(F.size("vector") == width).mapInPandas(place, "vec_id long, vector array<double>, buckets array<int>"), "vectors")
-    queries = index.where(F.col("vec_id") % every == 0).select("vec_id", "vector")
-    found = search(index, queries, hashes, k)
-    if found is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    found = stored(best(found, k), "neighbours")
-    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-    rest = search(index, queries.join(full, "vec_id", "left_anti"), hashes, k, everything=True)
-    if rest is not None:
-        found = found.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(best(rest, k), allowMissingColumns=True)
-    return found.select("query_id", "rank", "vec_id", "score")
+                yield batch.assign(buckets=list(hashes.buckets(hashes.place(matrix(batch["vector"])))))
+
+    def visits(first: bool):
+        def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if len(batch):
+                    those = matrix(batch["vector"])
+                    distance = np.fmin(hashes.bound(those), batch["bound"].to_numpy("float64"))
+                    chosen = [hashes.visited(p, d, first) for p, d in zip(hashes.place(those), distance)]
+                    yield pd.DataFrame({"query_id": batch["query_id"], "buckets": chosen})
+
+        return choose
+
+    def probes(bounded: DataFrame, first: bool) -> DataFrame:
+        chosen = bounded.mapInPandas(visits(first), "query_id long, buckets array<long>")
+        return stored(chosen.select("query_id", F.explode(F.array_distinct("buckets")).alias("bucket")), "probes")
+
+    copies = Window.partitionBy("vector").orderBy("vec_id")
+    few = rows.withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= wanted).select("vec_id", "vector").distinct()
+    index = stored(few.mapInPandas(place, "vec_id long, vector array<double>, buckets array<long>"), "vectors")
+    hashed = index.select(F.explode("buckets").alias("bucket"), "vec_id", "vector")
+    asked = rows.where(F.col("vec_id") % every == 0).select("vec_id", "vector", F.xxhash64("vector").alias("query_id"))
+    queries = stored(asked.groupBy("query_id").agg(F.any_value("vector").alias("vector")), "queries")
+
+    near = search(hashed, probes(queries.withColumn("bound", F.lit(float("inf"))), True), queries, wanted)
+    bounds = near.where(F.col("rank") == wanted).select("query_id", F.col("score").alias("bound"))
+    bounded = queries.join(bounds, "query_id", "left").withColumn("bound", F.coalesce("bound", F.lit(float("inf"))))
+    found = search(hashed, probes(bounded, False), queries, wanted)
+    full = found.where(F.col("rank") == wanted).select("query_id")
+    rest = stored(queries.join(full, "query_id", "left_anti"), "queries")
+    if not rest.isEmpty():
+        one = F.lit(0).cast("long").alias("bucket")
+        everywhere = search(index.select(one, "vec_id", "vector"), rest.select(one, "query_id"), rest, wanted)
+        found = found.join(full, "query_id", "left_semi").unionByName(everywhere)
+    own = asked.select(F.col("vec_id").alias("own"), "query_id").distinct().join(found, "query_id").where("own <> vec_id")
+    return ranked(own.groupBy(F.col("own").alias("query_id"), "vec_id").agg(F.min("score").alias("score")), k).select("query_id", "rank", "vec_id", "score")
