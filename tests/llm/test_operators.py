@@ -96,9 +96,25 @@ def test_names_of_elements_never_cost_the_article(spark):
     wrapped = lambda i: f'<form><div class="layout has-sidebar"><article class="post comments-open"><p>{prose(i, 20)}</p><p class="notice">Note {i}</p></article></div></form>'
     plain = lambda i: f'<div id="page-with-menu"><p>{prose(i, 20)}</p><div class="sidebar">Aside {i}</div></div>'
     got = page_texts(spark, {"a.example": [(i, wrapped(i)) for i in range(8)], "b.example": [(i, plain(i)) for i in range(10, 18)], "c.example": [(20, plain(20))]})
-    assert all(got[i] == f"{prose(i, 20)}\nNote {i}" for i in range(8))
-    assert all(got[i] == prose(i, 20) for i in range(10, 18))
-    assert got[20] == f"{prose(20, 20)}\nAside 20"
+    assert all(got[i] == prose(i, 20) for i in (*range(8), *range(10, 18), 20))
+
+
+def test_single_pages_lose_adverts_notices_and_comments(spark):
+    # Adverts and comments here are made up for the test.
+    beside = '<div class="cookie-banner"><p>We use cookies</p></div><div class="sidebar"><p>More to read</p></div>'
+    inside = lambda i: f'<p>{prose(i, 20)}</p><div class="ad">Buy number {i}</div><section id="related-work"><h2 id="search">Search</h2><p>{prose(i + 50, 9)}</p></section>'
+    comments = lambda i, tag: f'<div id="comments"><{tag} class="comment"><p>I liked part {i}</p></{tag}></div>'
+    pages_of = {
+        "a.example": [(1, f"{beside}<article>{inside(1)}{comments(1, 'div')}</article>")],
+        "b.example": [(2, f"{beside}<article>{inside(2)}</article>{comments(2, 'article')}")],
+        "c.example": [(3, f"{beside}<div class='page'>{inside(3)}{comments(3, 'div')}</div>")],
+        # More is said in the comments than in the article, but the name is known from the other pages.
+        "d.example": [(4, f"<article>{inside(4)}{comments(prose(90, 99), 'div')}</article>")],
+        "e.example": [(5, '<div class="notice">All there is</div>')],
+    }
+    got = page_texts(spark, pages_of)
+    assert all(got[i] == f"{prose(i, 20)}\nSearch\n{prose(i + 50, 9)}" for i in range(1, 5))
+    assert got[5] == "All there is"
 
 
 def test_templates_need_a_share_of_the_site(spark):
@@ -285,3 +301,15 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert sorted(found) == list(range(0, 3000, 100)) and hits >= 0.9 * 300
     few = neighbours.nearest_neighbours(spark.createDataFrame(rows[:4] + odd, schema)).collect()
     assert len(few) == 3 and neighbours.nearest_neighbours(spark.createDataFrame(odd, schema)).count() == 0
+
+
+def test_neighbours_are_found_at_every_density(spark):
+    draw = np.random.default_rng(3)
+    good = np.concatenate([draw.normal(size=(1500, 16)) * spread + draw.normal(size=16) * 5 for spread in (0.05, 0.3, 1, 4)] + [np.ones((1500, 16))])
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(good)]
+    hits = Counter()
+    for r in neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=30).collect():
+        apart = np.linalg.norm(good - good[r.query_id], axis=1)
+        apart[r.query_id] = np.inf
+        hits[r.query_id // 1500] += r.vec_id in np.argsort(apart, kind="stable")[:10]
+    assert all(hits[group] >= 0.9 * 500 for group in range(4)) and hits[4] == 500

@@ -2,10 +2,10 @@
 
 Each page is parsed once into blocks of text. A block remembers the hashes of the containers
 around it. A container whose exact content stands on a good share of one host's pages is part of
-that site's template, and its blocks are removed. Outside articles the same holds for elements
-whose class or id speaks of a sidebar, comments and the like: their name is counted instead of
-their content, which may differ from page to page. What holds most of a page's text is never
-removed. Copies of one article count as one page, even with another title or date, so
+that site's template, and its blocks are removed. So are elements whose class or id speaks of a
+sidebar, an advert, comments and the like, inside articles too. As such names may also stand on
+wrappers of the article, each is judged over the pages of all hosts: one that mostly holds the
+better part of a page's prose is kept everywhere. Copies of one article count as one page, even with another title or date, so
 republished text is not taken for a template; nor is single prose inside an article, which may
 repeat freely.
 """
@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -44,9 +45,20 @@ BESIDE_ROLES = frozenset("navigation banner contentinfo complementary search ale
 NAMES = frozenset(
     "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies consent gdpr notice "
     "notices alert popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar widget widgets footer masthead comment "
-    "comments disqus respond replies share sharing social related recommended newsletter subscribe subscription signup login search pagination pager".split()
+    "comments disqus respond replies share sharing social related recommended newsletter subscribe subscription signup login search pagination pager commentlist".split()
 )
-PARSED = "page_id long, url string, body long, blocks array<struct<text:string,prose:int,within:array<long>>>"
+#: Beside one of these, such a word tells how a page is laid out, as in "has-sidebar".
+STATES = frozenset("has with without no".split())
+PARSED = "page_id long, url string, body long, blocks array<struct<text:string,prose:int,within:array<long>,names:array<long>>>, wide array<long>"
+
+
+class Block(NamedTuple):
+    """A text, its characters outside links, and hashes of the containers around it and of their telling names."""
+
+    text: str
+    prose: int
+    within: list[int]
+    names: list[int]
 
 
 class Node:
@@ -124,10 +136,18 @@ def number(*parts: str) -> int:
 
 
 def named(tag: str, given: dict[str, str]) -> int | None:
-    """A hash of the names of a block element that may be no part of the article; numbers in them do not matter."""
+    """A hash of the names of a block element that may be no part of the article; numbers in them do not matter.
+
+    Ids of headings and sections often repeat a title. Those of headings are not read; those of sections must hold such names only.
+    """
     if tag not in BLOCKS or not ("class" in given or "id" in given):
         return None
-    words = [w for w in f"{given.get('class', '')} {given.get('id', '')}".split() if not NAMES.isdisjoint(re.split(r"[^a-z]+", w))]
+    parts = lambda name: {w for w in re.split(r"[^a-z]+", name) if w}
+    speaks = lambda name: not NAMES.isdisjoint(parts(name)) and STATES.isdisjoint(parts(name))
+    ids = [] if re.fullmatch("h[1-6]", tag) else given.get("id", "").split()
+    if tag == "section":
+        ids = [w for w in ids if parts(w) <= NAMES]
+    words = [w for w in given.get("class", "").split() + ids if speaks(w)]
     return number("named", tag, *(re.sub("[0-9]+", "", w) for w in words)) if words else None
 
 
@@ -143,9 +163,9 @@ def found(node: Node, tag: str) -> list[Node]:
     return out
 
 
-def blocks(node: Node) -> list[tuple[str, int, list[int]]]:
-    """Texts of an element's blocks, their characters outside links, and the hashes of the containers around each."""
-    out: list[tuple[str, int, list[int]]] = []
+def blocks(node: Node) -> list[Block]:
+    """An element's blocks in page order."""
+    out: list[Block] = []
     line: list[str] = []
     links = linked = 0
 
@@ -154,7 +174,7 @@ def blocks(node: Node) -> list[tuple[str, int, list[int]]]:
         text = " ".join("".join(line).split())
         line.clear()
         if text:
-            out.append((text, max(0, len(text) - linked), []))
+            out.append(Block(text, max(0, len(text) - linked), [], []))
         linked = 0
 
     # The stack holds what is still to be read; a tuple marks where a block element or a link ends.
@@ -170,11 +190,10 @@ def blocks(node: Node) -> list[tuple[str, int, list[int]]]:
                 links -= 1
                 continue
             finish()
-            around = [number(tag, *(t for t, _, _ in out[start:]))] if tag in CONTAINERS and len(out) > start else []
-            if name is not None and node.tag != "article":
-                around.append(name)
-            for _, _, within in out[start:] if around else ():
-                within += around
+            around = number(tag, *(b.text for b in out[start:])) if tag in CONTAINERS and len(out) > start else None
+            for block in out[start:] if around is not None or name is not None else ():
+                block.within.extend([around] if around is not None else [])
+                block.names.extend([name] if name is not None else [])
         elif one.tag in ("br", "wbr"):
             line.append(" " if one.tag == "br" else "")
         elif not one.drop:
@@ -186,19 +205,20 @@ def blocks(node: Node) -> list[tuple[str, int, list[int]]]:
                 left.append(("a", 0, None))
             left += reversed(one.parts)
     finish()
-    above = node if node.tag == "article" else node.above
+    above = node.above
     while above:
-        for _, _, within in out if above.name is not None else ():
-            within.append(above.name)
+        for block in out if above.name is not None else ():
+            block.names.append(above.name)
         above = above.above
     return out
 
 
-def parse(html: str) -> tuple[int, list[tuple[str, int, list[int]]]]:
+def parse(html: str) -> tuple[int, list[Block], list[int]]:
     """Blocks of a page's articles; without any, of its main part; else of the whole page.
 
     The number before them is the same for pages that share the container with most of their
-    prose. Containers and names that hold most of it are left out of the blocks' hashes.
+    prose. Containers that hold most of it are left out of the blocks' hashes; names that do
+    are listed last.
     """
     tree = Tree()
     tree.feed(html)
@@ -208,18 +228,18 @@ def parse(html: str) -> tuple[int, list[tuple[str, int, list[int]]]]:
     parts = [b for root in roots for b in blocks(root)]
     held: Counter[int] = Counter()
     length: Counter[int] = Counter()
-    for _, prose, within in parts:
-        for h in set(within):
-            held[h] += prose
+    for block in parts:
+        for h in {*block.within, *block.names}:
+            held[h] += block.prose
             length[h] += 1
-    total = sum(prose for _, prose, _ in parts)
+    total = sum(b.prose for b in parts)
     most = {h for h, prose in held.items() if 2 * prose > total}
-    names = {n.name for n in tree.nodes}
+    wide = most & {name for b in parts for name in b.names}
     # Containers with most of the prose lie inside each other; the innermost has the fewest blocks.
-    body = min(most - names, key=lambda h: (length[h], h), default=None)
+    body = min(most - wide, key=lambda h: (length[h], h), default=None)
     if body is None:
-        body = number(*(t for t, _, _ in parts))
-    return body, [(t, prose, [h for h in within if h not in most]) for t, prose, within in parts]
+        body = number(*(b.text for b in parts))
+    return body, [b._replace(within=[h for h in b.within if h not in most]) for b in parts], sorted(wide)
 
 
 def main_text(pages: DataFrame, many: int = 5, share: float = 0.1) -> DataFrame:
@@ -227,7 +247,9 @@ def main_text(pages: DataFrame, many: int = 5, share: float = 0.1) -> DataFrame:
 
     A container counts as template once it stands on ``many`` pages of a host whose texts
     differ, and on a ``share`` of all such pages. Templates that make up most of a page's prose
-    together lose only their links there. Null and empty pages give an empty text; a null url is a host of its own; repeated
+    together lose only their links there. An element named as a sidebar, advert, notice, comment
+    or the like goes from any page, unless its name holds most of the prose on over half of the
+    pages that use it, or nothing else has prose. Null and empty pages give an empty text; a null url is a host of its own; repeated
     rows are kept each; an empty table gives an empty result; other columns are not read.
     """
 
@@ -238,8 +260,9 @@ def main_text(pages: DataFrame, many: int = 5, share: float = 0.1) -> DataFrame:
                 {
                     "page_id": batch["page_id"],
                     "url": batch["url"],
-                    "body": [body for body, _ in parsed],
-                    "blocks": [[{"text": t, "prose": n, "within": w} for t, n, w in p] for _, p in parsed],
+                    "body": [body for body, _, _ in parsed],
+                    "blocks": [[b._asdict() for b in p] for _, p, _ in parsed],
+                    "wide": [wide for _, _, wide in parsed],
                 }
             )
 
@@ -247,8 +270,17 @@ def main_text(pages: DataFrame, many: int = 5, share: float = 0.1) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]+)", 1))
     parsed = whole.mapInPandas(read, PARSED).select(F.monotonically_increasing_id().alias("row"), host.alias("host"), "*")
     parsed = stored(identified(parsed, "page_id"), "pages")
+    prose = lambda blocks: F.aggregate(blocks, F.lit(0), lambda n, b: n + b["prose"])
+    hashes = lambda rows, column, field: rows.withColumn(column, F.explode(F.array_distinct(F.flatten(F.transform("blocks", lambda b: b[field])))))
+    outside = lambda field, removed: lambda b: ~F.arrays_overlap(b[field], F.coalesce(F.col(removed), F.array().cast("array<long>")))
 
-    around = parsed.select("row", "host", "body", F.explode(F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["within"])))).alias("subtree"))
+    used = hashes(parsed, "name", "names").select("row", "name", F.array_contains("wide", F.col("name")).cast("int").alias("wide"))
+    beside = used.groupBy("name").agg(F.avg("wide").alias("wide")).where("wide <= 0.5").select("name")
+    named_so = used.join(beside, "name").groupBy("row").agg(F.collect_set("name").alias("beside"))
+    parsed = parsed.join(stored(named_so, "names"), "row", "left").withColumn("article", F.filter("blocks", outside("names", "beside")))
+    parsed = parsed.withColumn("blocks", F.when((prose(F.col("article")) > 0) | (prose(F.col("blocks")) == 0), F.col("article")).otherwise(F.col("blocks")))
+
+    around = hashes(parsed, "subtree", "within").select("row", "host", "body", "subtree")
     counts = around.select("host", "subtree", "body").distinct().groupBy("host", "subtree").count()
     # Only hosts with so many pages that the share asks for more than ``many``.
     large = parsed.select("host", "body").distinct().groupBy("host").agg((F.count("*") * share).alias("least")).where(F.col("least") > many)
@@ -256,10 +288,9 @@ def main_text(pages: DataFrame, many: int = 5, share: float = 0.1) -> DataFrame:
     templates = often.where(F.col("count") >= F.coalesce("least", F.lit(0.0))).select("host", "subtree")
     removed = around.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("removed"))
     marked = parsed.join(stored(removed, "templates"), "row", "left")
-    template = lambda b: F.arrays_overlap(b["within"], F.coalesce(F.col("removed"), F.array().cast("array<long>")))
-    prose = lambda blocks: F.aggregate(blocks, F.lit(0), lambda n, b: n + b["prose"])
-    marked = marked.withColumn("kept", F.filter("blocks", lambda b: ~template(b)))
+    own = outside("within", "removed")
+    marked = marked.withColumn("kept", F.filter("blocks", own))
     most = 2 * prose(F.col("kept")) < prose(F.col("blocks"))
-    kept = F.when(most, F.filter("blocks", lambda b: ~template(b) | (2 * b["prose"] > F.length(b["text"])))).otherwise(F.col("kept"))
+    kept = F.when(most, F.filter("blocks", lambda b: own(b) | (2 * b["prose"] > F.length(b["text"])))).otherwise(F.col("kept"))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return marked.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
