@@ -211,6 +211,16 @@ def test_identifiers_with_long_prefixes_are_learned_and_redacted(spark):
         assert [s.value for s in got[i].learned] == [token] and clean[i].text == "the member number [identifier] left"
 
 
+def test_long_words_before_identifiers_count_whole(spark):
+    # All identifiers here are made up for the test.
+    ends = "-account" * 20, "-account" * 1000
+    rows = [(10 * n + i, f"see member{end} number 10.1.{i}.7 today") for n, end in enumerate(ends) for i in range(4)]
+    rows += [(100 + n, f"12 member{end} number QX-99887{n} left") for n, end in enumerate(ends)]
+    rows += [(200 + n, f"12 order{end} number QX-11223{n} left") for n, end in enumerate(ends)]
+    got = by_id(pii.find_identifiers(docs(spark, rows)))
+    assert all([s.value for s in got[100 + n].learned] == [f"QX-99887{n}"] and got[200 + n].learned == [] for n in range(2))
+
+
 def test_missing_ids_stay_missing_and_long_ids_exact(spark):
     # Beside a null, pandas would hold this id as a float and lose its last digit.
     long_id = 2**53 + 1

@@ -77,9 +77,17 @@ def known_spans(text: Column) -> Column:
 
 
 def context(text: Column, start: Column) -> Column:
-    """The two words right before a position, lower-cased; empty where there are none."""
-    left = F.substring(text, F.greatest(start - 59, F.lit(1)), F.least(start, F.lit(60)))
-    return F.lower(F.regexp_extract(left, r"([^\s0-9]+\s+[^\s0-9]+\s*)$", 1))
+    """The two words right before a position, lower-cased; empty where there are none.
+
+    They are read backwards. Only where they may reach beyond the nearest characters is more of the text read.
+    """
+    backwards = lambda length: F.reverse(F.substring(text, F.greatest(start - length + 1, F.lit(1)), F.least(start, length)))
+    words = lambda left: F.regexp_extract(left, r"^(\s*+[^\s0-9]++\s++[^\s0-9]++)", 1)
+    found = words(backwards(start))
+    for length in (4096, 64):
+        near = backwards(F.lit(length))
+        found = F.when((start > length) & near.rlike(r"^\s*+[^\s0-9]*+\s*+[^\s0-9]*+\z"), found).otherwise(words(near))
+    return F.lower(F.reverse(found))
 
 
 def learn(instances: DataFrame, rounds: int, support: int, confidence: float) -> DataFrame:

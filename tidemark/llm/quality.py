@@ -21,7 +21,7 @@ from tidemark.llm.common import identified, texts
 
 FEATURES = (
     "log_bytes", "log_words", "word_bytes", "upper", "lower", "digits", "marks", "other_bytes",
-    "lines", "distinct_words", "top_mark", "marked_words",
+    "lines", "distinct_words", "top_mark",
 )
 DIGITS, UPPER, LOWER = slice(48, 58), slice(65, 91), slice(97, 123)
 MARKS = np.array([b for b in range(33, 127) if not chr(b).isalnum()])
@@ -36,11 +36,10 @@ def features(text: str) -> list[float]:
     seen = np.bincount(np.frombuffer(data, "uint8"), minlength=256)
     visible = seen[33:].sum()
     marks = seen[MARKS]
-    inner = sum(w[-2:-1] in b"!#$%&*|" for w in words if len(w) > 1) + words.count(b"|")
     return [
         np.log1p(len(data)), np.log1p(len(words)), visible / len(words), seen[UPPER].sum() / visible,
         seen[LOWER].sum() / visible, seen[DIGITS].sum() / visible, marks.sum() / visible, seen[128:].sum() / visible,
-        (seen[10] + 1) / len(words), len(set(words)) / len(words), marks.max() / visible, inner / len(words),
+        (seen[10] + 1) / len(words), len(set(words)) / len(words), marks.max() / visible,
     ]
 
 
