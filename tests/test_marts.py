@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import D, raw_rows, trading_days
 from tidemark.operators.asof import OVERLAY_COLUMNS, asof_series, macro_overlay
 from tidemark.operators.returns import daily_returns
-from tidemark.operators.rolling import correlation_vs_benchmark, rolling_correlation, rolling_volatility
+from tidemark.operators.rolling import correlation_vs_benchmark, rolling_correlation, rolling_volatility, round_half_up
 from tidemark.operators.staging import stage_macro, stage_prices
 from tidemark.schemas import RAW_MACRO
 
@@ -258,3 +258,25 @@ def test_colliding_rows_are_ordered_by_their_own_returns(spark):
         found = sorted((r.date, r.correlation_30d) for r in got.collect())
         assert [d for d, _ in found] == [d for d, _ in sorted(expected)]
         assert np.allclose(sorted(c for _, c in found), sorted(c for _, c in expected), atol=2e-3)
+
+
+def test_all_pairs_leave_a_task_as_finished_correlations(spark):
+    """Rows of pairs are quadratic: none may pass through a window, a sort or a shuffle of their own."""
+    days = trading_days(D(2024, 1, 1), 70)
+    draw = np.random.default_rng(3)
+    rows = [(d, f"T{t}", None if draw.random() < 0.05 else round(draw.normal(0.001, 0.02), 8)) for t in range(6) for d in days if draw.random() < 0.9]
+    rows += [(d, "T0", 0.5) for d in days[:3]] + [(days[40], "T1", v) for v in (0.1, 0.1, None)]  # dates with several rows
+    rets = spark.createDataFrame(rows, "date date, ticker string, daily_return double")
+    out = rolling_correlation(rets)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "FlatMapGroupsInArrow" in plan
+    pairs = spark.createDataFrame([(f"T{a}", f"T{b}") for a in range(6) for b in range(a + 1, 6)], "ticker_a string, ticker_b string")
+    key = lambda r: repr(tuple(r))
+    got, expected = sorted(map(key, out.collect())), sorted(map(key, rolling_correlation(rets, pairs=pairs).collect()))
+    assert got == expected and len(got) > 300
+
+
+def test_rounding_equals_that_of_spark(spark):
+    values = [0.12345, -0.12345, 0.00005, -0.00004, 1.0, 0.99995, 0.123449999999999, -0.0, 0.28215, 0.70005]
+    expected = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(F.round("v", 4)).collect()]
+    assert list(map(repr, round_half_up(np.array(values)).tolist())) == list(map(repr, expected))
