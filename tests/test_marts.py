@@ -1,15 +1,17 @@
 import datetime as dt
+import glob
 import math
 from decimal import Decimal
 
 import pandas as pd
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.helpers import D, raw_rows, trading_days
 from tidemark.operators.asof import OVERLAY_COLUMNS, asof_series, macro_overlay
 from tidemark.operators.returns import daily_returns
-from tidemark.operators.rolling import correlation_vs_benchmark, rolling_correlation, rolling_volatility, round_half_up
+from tidemark.operators.rolling import correlation_vs_benchmark, rolling_correlation, rolling_volatility, round_half_up, sorted_correlations
 from tidemark.operators.staging import stage_macro, stage_prices
 from tidemark.schemas import RAW_MACRO
 
@@ -276,6 +278,24 @@ def test_all_pairs_leave_a_task_as_finished_correlations(spark):
     assert got == expected and len(got) > 300
 
 
+def test_stored_correlations_are_sorted_without_sorting_each_row(spark, scratch):
+    days = trading_days(D(2024, 1, 1), 70)
+    draw = np.random.default_rng(4)
+    rows = [(d, f"T{t:02}", round(draw.normal(0.001, 0.02), 8)) for t in range(23) for d in days if draw.random() < 0.9]
+    rows += [(days[50], "T03", 0.5), (days[50], None, 0.5), (None, "T04", 0.5)]  # one date twice; rows without a key
+    rets = spark.createDataFrame(rows, "date date, ticker string, daily_return double")
+    out = sorted_correlations(rets)
+    listed = out._jdf.queryExecution().optimizedPlan().toString()
+    assert listed.index("Generate inline") < listed.index("Sort [date") < listed.index("FlatMapGroupsInArrow")
+    out.write.parquet(f"{scratch}/sorted")
+    files = sorted(glob.glob(f"{scratch}/sorted/*.parquet"))
+    found = [tuple(r.values()) for f in files for r in pq.read_table(f).to_pylist()]
+    keys = [r[:3] for r in found]
+    assert len(files) > 1 and keys == sorted(keys)
+    assert sorted(map(repr, found)) == sorted(repr(tuple(r)) for r in rolling_correlation(rets).collect())
+    assert sorted_correlations(rets.where("false")).count() == 0
+
+
 def test_rounding_equals_that_of_spark(spark):
     values = [0.12345, -0.12345, 0.00005, -0.00004, 1.0, 0.99995, 0.123449999999999, -0.0, 0.28215, 0.70005]
     expected = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(F.round("v", 4)).collect()]
