@@ -90,6 +90,18 @@ def test_model_tests_and_summary(spark):
         q.raise_on_failure(q.validation_summary(reports))
 
 
+def test_unique_keys_are_counted_by_stretches_of_days(spark):
+    """Days before 1970, on both sides of a stretch's end, repeated often and missing ones all count as keys of their own."""
+    days = [D(1969, 12, 30), D(1969, 12, 31), D(1970, 1, 1), D(1970, 1, 16), D(1970, 1, 17), None]
+    times = {("A", d): n for d, n in zip(days, [2, 1, 3, 1, 300, 2])} | {("B", d): n for d, n in zip(days, [1, 2, 1, 2, 1, 1])} | {(None, days[0]): 2}
+    table = spark.createDataFrame([(d, t) for (t, d), n in times.items() for _ in range(n)], "date date, ticker string")
+    report = q.run_model_tests(q.ModelContract("m", ["date", "ticker"], ["date", "ticker"]), table)
+    assert [r["failures"] for r in report.collect()] == [sum(n > 1 for n in times.values()), 3, 2]
+    levels = table.sparkSession.createDataFrame([(D(2024, 1, 1 + i), "A") for i in range(31)], table.schema)
+    plan = q.run_model_tests(q.ModelContract("m", ["date", "ticker"], []), levels)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unix_date" in plan.split("Aggregate [")[-1]
+
+
 def test_contracts_declare_43_tests(spark):
     t = spark.createDataFrame([("AAPL",)], "ticker string")
     contracts = suites.model_contracts(t, t)
