@@ -6,6 +6,7 @@ import pytest
 from tests.helpers import D, TS, bar_rows, raw_rows
 from tidemark.operators.completeness import load_completeness
 from tidemark.operators.gate import MissingColumnsError, ohlcv_gate
+from tidemark.plans import jobs
 from tidemark.schemas import MACRO_CATALOG, MACRO_PAYLOADS, WATCHLIST
 from tidemark.sources import landing
 from tidemark.sources.macro import MacroFetchError, land_macro_payloads, macro_bundle, macro_series, parse_fetches
@@ -175,6 +176,14 @@ def test_read_landing_back_with_partition_filters(spark, scratch):
     assert sum(r["row_count"] for r in files) == 3 and len(files) == 3
 
 
+def test_landing_for_a_reader_lists_its_files_once(spark, scratch, data_dir, monkeypatch):
+    reads = []
+    current = landing.current_rows
+    monkeypatch.setattr(landing, "current_rows", lambda *a: reads.append(a[1]) or current(*a))
+    assert jobs.landed_prices(spark, f"{data_dir}/sf0.001").count() > 0
+    assert len(reads) == 1
+
+
 def test_a_rerun_replaces_its_run_date_even_with_nothing(spark, scratch):
     good = (1, 0, D(2024, 1, 3), "A", "2024-01-02 00:00:00-05:00", 10.0)
     other = (2, 0, D(2024, 1, 4), "A", "2024-01-03 00:00:00-05:00", 11.0)
