@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import D, raw_rows, trading_days
 from tidemark.operators.asof import OVERLAY_COLUMNS, asof_series, macro_overlay
 from tidemark.operators.returns import daily_returns
-from tidemark.operators.rolling import correlation_vs_benchmark, rolling_correlation, rolling_volatility, round_half_up, sorted_correlations
+from tidemark.operators.rolling import all_correlations, correlation_vs_benchmark, rolling_correlation, rolling_volatility, round_half_up, sorted_correlations
 from tidemark.operators.staging import stage_macro, stage_prices
 from tidemark.schemas import RAW_MACRO
 
@@ -296,6 +296,15 @@ def test_stored_correlations_are_sorted_without_sorting_each_row(spark, scratch)
     assert sorted_correlations(rets.where("false")).count() == 0
 
 
+def test_correlations_of_some_tickers_are_those_of_all_pairs(spark):
+    draw = np.random.default_rng(6)
+    rows = [(d, f"T{t}", round(draw.normal(0.001, 0.02), 8)) for t in range(7) for d in trading_days(D(2024, 1, 1), 40)]
+    rets = spark.createDataFrame(rows, "date date, ticker string, daily_return double")
+    some = spark.createDataFrame([("T2",), ("T5",), ("gone",)], "ticker string")
+    got = sorted(map(tuple, all_correlations(rets, of=some).collect()))
+    assert got == sorted(tuple(r) for r in rolling_correlation(rets).collect() if {"T2", "T5"} & {r.ticker_a, r.ticker_b}) and len(got) == 11 * 11
+
+
 def test_rounding_equals_that_of_spark(spark):
     values = [0.12345, -0.12345, 0.00005, -0.00004, 1.0, 0.99995, 0.123449999999999, -0.0, 0.28215, 0.70005]
     expected = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(F.round("v", 4)).collect()]
