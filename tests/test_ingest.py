@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import re
 
 import pytest
 
@@ -176,6 +177,15 @@ def test_read_landing_back_with_partition_filters(spark, scratch):
     assert sum(r["row_count"] for r in files) == 3 and len(files) == 3
 
 
+def test_many_run_dates_are_landed_by_one_task_each(spark, scratch):
+    days = [D(2024, 1, d) for d in range(1, 17)]
+    rows = [(i * 6 + k, 0, day, f"T{k}", f"{day} 00:00:00-05:00", 1.0) for i, day in enumerate(days) for k in range(6)]
+    landing.write_price_files(bar_rows(spark, rows), f"{scratch}/landing", f"{scratch}/q")
+    files = landing.landed_files(spark, f"{scratch}/landing").collect()
+    writers = {re.search(r"ingest_date=([\d-]+)/.*part-(\d+)", f["file_path"]).groups() for f in files}
+    assert len(files) == 96 and len(writers) == 16
+
+
 def test_landing_for_a_reader_lists_its_files_once(spark, scratch, data_dir, monkeypatch):
     reads = []
     current = landing.current_rows
